@@ -13,4 +13,6 @@ from quarrylake.functions.scalar import (
     safe_ratio,
     same_value,
     to_day,
+    utc_date,
+    wall_clock_text,
 )

@@ -38,8 +38,8 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 
 def format_in_zone(ts: Column | str, zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Wall-clock text of an instant in a named zone (session zone is UTC)."""
-    return F.date_format(F.from_utc_timestamp(_c(ts), zone), fmt)
+    """Wall-clock text of an instant in a named zone."""
+    return wall_clock_text(ts, zone, fmt)
 
 
 def format_day(d: Column | str) -> Column:
@@ -78,3 +78,14 @@ def is_rainy(precip: Column | str, threshold: float = RAIN_THRESHOLD_MM) -> Colu
 def same_value(a: Column | str, b: Column | str) -> Column:
     """Equality where NULL equals NULL and NaN equals NaN."""
     return _c(a).eqNullSafe(_c(b))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_c(ts), F.current_timezone()))
+
+
+def wall_clock_text(ts: Column | str, zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Wall-clock text of an instant in ``zone``, whatever the session time zone."""
+    as_utc = F.to_utc_timestamp(_c(ts), F.current_timezone())
+    return F.date_format(F.from_utc_timestamp(as_utc, zone), fmt)
