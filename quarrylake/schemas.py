@@ -77,11 +77,13 @@ SOURCE_COLUMNS = T.StructType([
 ])
 
 #: The response body of the daily weather service: parallel arrays under ``daily``.
+#: Elements are read as JSON text, so a value of an unexpected type makes that
+#: value NULL rather than the whole array.
 WEATHER_BODY = T.StructType([
     T.StructField("daily", T.StructType([
         T.StructField("time", T.ArrayType(T.StringType()), True),
-        T.StructField("temperature_2m_mean", T.ArrayType(T.DoubleType()), True),
-        T.StructField("precipitation_sum", T.ArrayType(T.DoubleType()), True),
+        T.StructField("temperature_2m_mean", T.ArrayType(T.StringType()), True),
+        T.StructField("precipitation_sum", T.ArrayType(T.StringType()), True),
     ]), True),
 ])
 
