@@ -97,13 +97,13 @@ class DailyRefresh:
     run: RunContext
     loads: list[Load] = field(default_factory=list)
     appended: dict[str, int] = field(default_factory=dict)
+    scratch: str | None = None
 
     def _scratch(self) -> str:
-        # One folder per run version: a rerun of the same run reuses and overwrites it.
-        base = checkpoint_dir(self.spark)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-        return f"{base.rstrip('/')}/refresh-{self.run.version}"
+        # A fresh folder per job object; a rerun recomputes the silver results into its own.
+        if self.scratch is None:
+            self.scratch = run_folder(self.spark, f"refresh-{self.run.version}")
+        return self.scratch
 
     def models(self) -> ModelSet:
         return ModelSet(self.spark, self.staging, self.run)
@@ -133,7 +133,7 @@ class DailyRefresh:
             "daily_weather": daily_weather(m.current_weather, self.run),
         }
         for name, df in silver.items():
-            df.write.mode("overwrite").parquet(f"{self._scratch()}/{name}")
+            df.write.mode("errorifexists").parquet(f"{self._scratch()}/{name}")
 
     def _silver_result(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._scratch()}/{name}")
@@ -208,7 +208,7 @@ def rebuild_all(spark: SparkSession, staging: str, warehouse: str,
         "daily_weather": m.daily_weather,
     }
     for name, df in silver.items():
-        df.write.mode("overwrite").parquet(f"{scratch}/{name}")
+        df.write.mode("errorifexists").parquet(f"{scratch}/{name}")
         write_model(spark, spark.read.parquet(f"{scratch}/{name}"), warehouse, name, "replace")
     gold = daily_production_metrics(*(spark.read.parquet(f"{scratch}/{n}") for n in
                                       ("daily_weather", "daily_mine_production",

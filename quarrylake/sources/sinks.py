@@ -150,7 +150,7 @@ def upsert_by_key(spark: SparkSession, new: DataFrame, path: str, keys: Sequence
                   .join(new_p.select(*keys), list(keys), "left_anti"))
     merged = new_p.unionByName(kept.select(*new_p.columns))
     scratch = _scratch(spark, "upsert")
-    merged.write.mode("overwrite").parquet(scratch)
+    merged.write.mode("errorifexists").parquet(scratch)
     staged = spark.read.parquet(scratch).drop(PARTITION_COL)
     write_sorted(staged, path, keys, part, overwrite="dynamic")
 
@@ -181,7 +181,7 @@ def replace_key_set(spark: SparkSession, path: str, keys: Sequence[str], part: C
                   .join(affected.select(*keys).distinct(), list(keys), "left_anti"))
     merged = new_p.unionByName(kept.select(*new_p.columns))
     scratch = _scratch(spark, "rewrite")
-    merged.write.mode("overwrite").parquet(scratch)
+    merged.write.mode("errorifexists").parquet(scratch)
     staged = spark.read.parquet(scratch)
     emptied = touched.join(staged.select(PARTITION_COL).distinct(), PARTITION_COL, "left_anti")
     if emptied.isEmpty():
@@ -193,5 +193,5 @@ def replace_key_set(spark: SparkSession, path: str, keys: Sequence[str], part: C
         .drop(PARTITION_COL).unionByName(rows.select(*[c for c in stored.columns
                                                        if c != PARTITION_COL]))
     full_scratch = _scratch(spark, "rewrite-full")
-    whole.write.mode("overwrite").parquet(full_scratch)
+    whole.write.mode("errorifexists").parquet(full_scratch)
     write_sorted(spark.read.parquet(full_scratch), path, keys, part, overwrite="static")
