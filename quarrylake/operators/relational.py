@@ -48,14 +48,18 @@ def forward_fill(df: DataFrame, partition: Sequence[str], order: str, col: str,
     return df.withColumn(out or col, F.coalesce(F.col(col), F.last(col, ignorenulls=True).over(w)))
 
 
-def date_gaps(df: DataFrame, date_col: str, partition: Sequence[str] = ()) -> DataFrame:
+def date_gaps(df: DataFrame, date_col: str, partition: Sequence[str] = (),
+              unique: bool = False) -> DataFrame:
     """Maximal runs of missing days strictly between each partition's first and last date.
 
     Returns ``partition..., gap_start, gap_end, days``. Each input row is compared
     with the partition's previous date (``lag``), so a gap is found from its two
-    neighbours alone. Input is one row per partition and date.
+    neighbours alone. With ``unique`` the input is already one row per partition
+    and date, and the deduplicating shuffle is skipped.
     """
-    dates = df.select(*partition, date_col).where(F.col(date_col).isNotNull()).distinct()
+    dates = df.select(*partition, date_col).where(F.col(date_col).isNotNull())
+    if not unique:
+        dates = dates.distinct()
     w = Window.partitionBy(*partition).orderBy(date_col) if partition else Window.orderBy(date_col)
     prev = F.lag(date_col).over(w)
     with_prev = dates.withColumn("_prev", prev)

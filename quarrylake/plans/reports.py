@@ -135,7 +135,7 @@ def monthly_equipment_utilization(spark: SparkSession, root: str) -> DataFrame:
 def equipment_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per machine: runs of days without any reading between its first and last day."""
     de = _models(spark, root).daily_equipment
-    return date_gaps(de.select("equipment_id", "date"), "date", ["equipment_id"])
+    return date_gaps(de.select("equipment_id", "date"), "date", ["equipment_id"], unique=True)
 
 
 def sensor_status_values(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +173,7 @@ def weather_date_gaps(spark: SparkSession, root: str) -> DataFrame:
     needs is bounded by the calendar span, not by the volume of staged rows.
     """
     dw = _models(spark, root).daily_weather
-    return date_gaps(dw.select("date"), "date")
+    return date_gaps(dw.select("date"), "date", unique=True)
 
 
 def weather_revisions(spark: SparkSession, root: str) -> DataFrame:
