@@ -161,30 +161,38 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def partition_values(df: DataFrame) -> list:
+    """Distinct partition values of ``df`` (one per touched month or key range)."""
+    return [r[0] for r in df.select(PARTITION_COL).distinct().collect()]
+
+
 def replace_key_set(spark: SparkSession, path: str, keys: Sequence[str], part: Column,
                     affected: DataFrame, rows: DataFrame) -> None:
     """Make the stored rows of the ``affected`` keys equal ``rows``; keep all others.
 
     ``affected`` holds key columns plus ``part`` (the partitions those keys were
     or are stored in); ``rows`` holds the new content of those keys (a key absent
-    from ``rows`` is deleted). Only touched partitions are rewritten, through a
-    run-unique copy under the checkpoint directory.
+    from ``rows`` is deleted). Only touched partitions are read and rewritten:
+    their values are listed first and applied as a static partition filter, and
+    the merged rows pass through a run-unique copy under the checkpoint directory.
     """
     new_p = rows.withColumn(PARTITION_COL, part)
     if not table_exists(spark, path):
         write_sorted(rows, path, keys, part, overwrite="static")
         return
+    touched = partition_values(affected.select(PARTITION_COL)
+                               .unionByName(new_p.select(PARTITION_COL)))
+    if not touched:
+        return
     stored = spark.read.parquet(path)
-    touched = (affected.select(PARTITION_COL)
-               .unionByName(new_p.select(PARTITION_COL)).distinct())
-    kept = (stored.join(touched, PARTITION_COL, "left_semi")
+    kept = (stored.where(F.col(PARTITION_COL).isin(touched))
                   .join(affected.select(*keys).distinct(), list(keys), "left_anti"))
     merged = new_p.unionByName(kept.select(*new_p.columns))
     scratch = _scratch(spark, "rewrite")
     merged.write.mode("errorifexists").parquet(scratch)
     staged = spark.read.parquet(scratch)
-    emptied = touched.join(staged.select(PARTITION_COL).distinct(), PARTITION_COL, "left_anti")
-    if emptied.isEmpty():
+    present = set(partition_values(staged))
+    if present >= set(touched):
         write_sorted(staged.drop(PARTITION_COL), path, keys, part, overwrite="dynamic")
         return
     # A touched partition lost all its rows; dynamic overwrite cannot drop a
