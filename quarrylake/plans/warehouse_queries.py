@@ -109,9 +109,30 @@ def quality_checks(dpm: DataFrame, dmp: DataFrame, dw: DataFrame) -> dict[str, D
     }
 
 
+def quality_report(dpm: DataFrame, dmp: DataFrame, dw: DataFrame) -> DataFrame:
+    """The three checks' violation counts, reading the gold table once.
+
+    Both gold checks are conditional counts of one aggregation over the daily
+    gold rows; the coverage check counts the anti join of mine-days with weather
+    days. The one-row results are unpivoted and stacked into the report.
+    """
+    total = F.col("total_production_daily")
+    util = F.col("equipment_utilization")
+    gold = dpm.agg(F.count_if(total < 0).alias("neg"),
+                   F.count_if((util < 0) | (util > 1)).alias("util"))
+    gold_rows = gold.select(F.explode(F.array(
+        F.struct(F.lit(Q.CHECK_NON_NEGATIVE).alias("check_name"), F.col("neg").alias("v")),
+        F.struct(F.lit(Q.CHECK_UTILIZATION).alias("check_name"), F.col("util").alias("v")),
+    )).alias("c")).select("c.check_name", "c.v")
+    coverage = (Q.check_coverage(dmp, dw, "date", ["date", "mine_id"])
+                .agg(F.count(F.lit(1)).alias("v"))
+                .select(F.lit(Q.CHECK_COVERAGE).alias("check_name"), "v"))
+    stacked = gold_rows.unionByName(coverage)
+    return stacked.select("check_name", F.col("v").cast("bigint").alias("violations"),
+                          (F.col("v") == 0).alias("passed"))
+
+
 def data_quality_report(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """The check report (not raising; the refresh jobs raise after writing it)."""
     m = models(spark, root, run_ts)
-    checks = quality_checks(m.daily_production_metrics, m.daily_mine_production,
-                            m.daily_weather)
-    return Q.check_report(spark, checks)
+    return quality_report(m.daily_production_metrics, m.daily_mine_production, m.daily_weather)

@@ -134,25 +134,14 @@ def upsert_by_key(spark: SparkSession, new: DataFrame, path: str, keys: Sequence
                   key_col: str, kind: str) -> None:
     """Replace stored rows whose key ``new`` holds; keep every other stored row.
 
-    Only partitions the new rows touch are rewritten. The merged rows of those
-    partitions are first written to a run-unique folder under the checkpoint
-    directory, which cuts the read of ``path`` from its overwrite; a failed run
-    is recovered by rerunning, since the merge is recomputed from the inputs.
+    The partition follows from the key (month of a date key, year of a month
+    key), so only the partitions the new rows name are read and rewritten; a
+    failed run is recovered by rerunning, since the merge is recomputed from the
+    inputs.
     """
     part = partition_expr(key_col, kind)
-    if not table_exists(spark, path):
-        write_sorted(new, path, keys, part, overwrite="static")
-        return
-    stored = spark.read.parquet(path)
-    new_p = new.withColumn(PARTITION_COL, part)
-    touched = new_p.select(PARTITION_COL).distinct()
-    kept = (stored.join(touched, PARTITION_COL, "left_semi")
-                  .join(new_p.select(*keys), list(keys), "left_anti"))
-    merged = new_p.unionByName(kept.select(*new_p.columns))
-    scratch = _scratch(spark, "upsert")
-    merged.write.mode("errorifexists").parquet(scratch)
-    staged = spark.read.parquet(scratch).drop(PARTITION_COL)
-    write_sorted(staged, path, keys, part, overwrite="dynamic")
+    affected = new.select(*keys).distinct().withColumn(PARTITION_COL, part)
+    replace_key_set(spark, path, keys, part, affected, new)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
