@@ -37,7 +37,7 @@ from quarrylake.plans.models import (
 )
 from quarrylake.plans.warehouse_queries import quality_checks
 from quarrylake.operators import forecast as FC
-from quarrylake.session import RunContext, checkpoint_dir
+from quarrylake.session import RunContext, shared_checkpoint_dir
 from quarrylake.sources.sinks import (
     append_staging, publish_view, read_model, replace_table, upsert_by_key,
 )
@@ -59,9 +59,7 @@ REPORT_TABLE = "data_quality_report"
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint directory."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+    base = shared_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 

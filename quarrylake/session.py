@@ -58,6 +58,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder for staged writes.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder under
+    the session's warehouse directory (the shared table storage), which is then
+    recorded as the session's checkpoint folder.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return current
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_checkpoints")
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; set ``fallback`` only where none is set."""
     current = checkpoint_dir(spark)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from quarrylake.session import checkpoint_dir
+from quarrylake.session import shared_checkpoint_dir
 
 PARTITION_COL = "part"
 
@@ -118,9 +118,7 @@ def read_model(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scratch(spark: SparkSession, label: str) -> str:
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for staged writes")
+    base = shared_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
