@@ -248,3 +248,31 @@ def source_type_mapping(spark: SparkSession, root: str) -> DataFrame:
 def infer_dedup_key(spark: SparkSession, root: str) -> DataFrame:
     from quarrylake.sources.source_metadata import infer_dedup_key as infer
     return infer(_models(spark, root).staging("source_columns"))
+
+
+# ------------------------------------------------------------------ further reports
+def shift_production_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per mine, month and shift: logs, clamped tons and negative logs.
+
+    Shift text arrives with stray case and spaces ('day', 'NIGHT', 'Night '); it is
+    normalised to lower case without surrounding spaces, so each shift is one row.
+    """
+    from quarrylake.functions.scalar import clamp_non_negative
+    logs = _models(spark, root).current_production_logs
+    shift = F.lower(F.trim(F.col("shift")))
+    return (logs.groupBy("mine_id", month_key("date").alias("month"), shift.alias("shift"))
+                .agg(F.count(F.lit(1)).alias("logs"),
+                     F.sum(clamp_non_negative("tons_extracted")).cast("double")
+                     .alias("total_tons"),
+                     F.count_if(F.col("tons_extracted") < 0).alias("negative_logs")))
+
+
+def negative_fuel_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and month: current readings with negative fuel, which daily means keep."""
+    cur = _models(spark, root).current_equipment_sensors
+    from quarrylake.plans.models import sensor_day
+    fuel = F.col("fuel_consumption")
+    neg = cur.where((fuel < 0) & ~F.isnan(fuel)).select(
+        "equipment_id", month_key(sensor_day()).alias("month"), fuel.alias("fuel"))
+    return (neg.groupBy("equipment_id", "month")
+               .agg(F.count(F.lit(1)).alias("readings"), F.min("fuel").alias("lowest_fuel")))
