@@ -2,7 +2,7 @@
 
 The daily series forecasts ``total_production_daily`` with the day's
 precipitation as regressor; the per-mine series forecast each mine's daily tons
-with the reference location's precipitation. Both publish the actual days
+with the central weather station's precipitation. Both publish the actual days
 labelled ``actual`` and 365 scored days labelled ``predicted``.
 """
 
@@ -77,7 +77,7 @@ def production_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ one series per mine
 def mine_training_frame(dmp: DataFrame, dw: DataFrame) -> DataFrame:
-    """Per mine and day: tons, and the reference location's precipitation (NULL if none)."""
+    """Per mine and day: tons, and the central weather station's precipitation (NULL if none)."""
     days = dmp.select("mine_id", "date", "total_tons_extracted").join(
         dw.select("date", REGRESSOR), "date", "left")
     return FC.training_frame(days, "date", "total_tons_extracted", [REGRESSOR], ["mine_id"])

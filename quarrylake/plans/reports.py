@@ -49,7 +49,7 @@ def monthly_mine_production(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_rainy_metrics_by_mine(spark: SparkSession, root: str) -> DataFrame:
-    """Per mine and month: mean daily tons on rainy and dry days at the reference location."""
+    """Per mine and month: mean daily tons on rainy and dry days at the central weather station."""
     m = _models(spark, root)
     days = m.daily_mine_production.select("mine_id", "date", "total_tons_extracted").join(
         m.daily_weather.select("date", "precipitation_sum"), "date", "left")
