@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarrylake.operators import forecast as FC
 from quarrylake.operators.relational import labelled_union
 from quarrylake.plans.models import ModelSet
-from quarrylake.session import RunContext
+from quarrylake.session import RunContext, cut_lineage
 
 REGRESSOR = "precipitation_sum"
 ACTUAL = "actual"
@@ -62,7 +62,7 @@ def forecast_fit_parameters(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_scores(spark: SparkSession, root: str) -> DataFrame:
     """Model components on history and horizon days of the daily series."""
-    frame = forecast_training_frame(spark, root)
+    frame = cut_lineage(forecast_training_frame(spark, root))
     params = FC.fit_parameters(frame, [REGRESSOR])
     history = frame.select("ds", REGRESSOR).withColumn("label", F.lit(ACTUAL))
     future = FC.future_calendar(frame, [REGRESSOR]).withColumn("label", F.lit(PREDICTED))
@@ -70,7 +70,7 @@ def forecast_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def production_forecast(spark: SparkSession, root: str) -> DataFrame:
-    frame = forecast_training_frame(spark, root)
+    frame = cut_lineage(forecast_training_frame(spark, root))
     params = FC.fit_parameters(frame, [REGRESSOR])
     return publish_forecast(frame, params, [], "total_production_daily")
 
@@ -93,7 +93,7 @@ def forecast_series_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def production_forecast_by_mine(spark: SparkSession, root: str) -> DataFrame:
-    frame = _mine_frame(spark, root)
+    frame = cut_lineage(_mine_frame(spark, root))
     params = FC.fit_parameters(frame, [REGRESSOR], ["mine_id"])
     return publish_forecast(frame, params, ["mine_id"], "total_production_daily")
 

@@ -37,7 +37,7 @@ from quarrylake.plans.models import (
 )
 from quarrylake.plans.warehouse_queries import quality_checks
 from quarrylake.operators import forecast as FC
-from quarrylake.session import RunContext, shared_checkpoint_dir
+from quarrylake.session import RunContext, cut_lineage, shared_checkpoint_dir
 from quarrylake.sources.sinks import (
     append_staging, publish_view, read_model, replace_table, upsert_by_key,
 )
@@ -153,7 +153,7 @@ class DailyRefresh:
 
     def publish_forecast(self) -> None:
         gold = read_published(self.spark, self.warehouse, "daily_production_metrics")
-        frame = forecasting.daily_training_frame(gold)
+        frame = cut_lineage(forecasting.daily_training_frame(gold))
         params = FC.fit_parameters(frame, [forecasting.REGRESSOR])
         out = forecasting.publish_forecast(frame, params, [], "total_production_daily")
         write_model(self.spark, out, self.warehouse, "production_forecast", "replace")

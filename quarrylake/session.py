@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Settings every session of the library should carry. AQE re-plans joins with
@@ -113,3 +113,16 @@ class RunContext:
 
     def version_col(self) -> Column:
         return F.lit(self.version).cast("bigint")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder (a reliable checkpoint).
+
+    Used where a small derived frame feeds several branches of one plan, so the
+    plan below it runs once instead of once per branch.
+    """
+    spark = df.sparkSession
+    shared_checkpoint_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
