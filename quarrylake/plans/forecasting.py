@@ -85,7 +85,7 @@ def mine_training_frame(dmp: DataFrame, dw: DataFrame) -> DataFrame:
 
 def _mine_frame(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return mine_training_frame(m.daily_mine_production, m.daily_weather)
+    return mine_training_frame(m.mine_day_rollup, m.daily_weather)
 
 
 def forecast_series_status(spark: SparkSession, root: str) -> DataFrame:

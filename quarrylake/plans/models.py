@@ -207,6 +207,15 @@ class ModelSet:
     def daily_mine_production(self) -> DataFrame:
         return daily_mine_production(self.current_production_logs, self.current_mines, self.run)
 
+    @cached_property
+    def mine_day_rollup(self) -> DataFrame:
+        """The mine-day measures without mine names: same rows as ``daily_mine_production``.
+
+        Consumers that need no names read this, so their plans skip resolving the
+        current mines (an outer join Catalyst cannot drop on its own).
+        """
+        return daily_mine_production_rollup(self.current_production_logs)
+
     @cached_property
     def daily_equipment(self) -> DataFrame:
         return daily_equipment(self.current_equipment_sensors, self.run)
@@ -217,7 +226,7 @@ class ModelSet:
 
     @cached_property
     def daily_production_metrics(self) -> DataFrame:
-        return daily_production_metrics(self.daily_weather, self.daily_mine_production,
+        return daily_production_metrics(self.daily_weather, self.mine_day_rollup,
                                         self.daily_equipment, self.run)
 
     @cached_property

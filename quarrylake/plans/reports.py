@@ -37,7 +37,7 @@ def _rain_classes(df: DataFrame, keys: list[str], value: str, precip: str) -> Da
 # ------------------------------------------------------------------ production
 def monthly_mine_production(spark: SparkSession, root: str) -> DataFrame:
     """Per mine and month: mine-days, anomaly days, tons and tonnage-weighted quality."""
-    dmp = _models(spark, root).daily_mine_production
+    dmp = _models(spark, root).mine_day_rollup
     qw, w = A.weighted_mean_parts("avg_quality_grade", "total_tons_extracted")
     agg = (dmp.groupBy("mine_id", month_key("date").alias("month"))
               .agg(F.count(F.lit(1)).alias("production_days"),
@@ -51,7 +51,7 @@ def monthly_mine_production(spark: SparkSession, root: str) -> DataFrame:
 def monthly_rainy_metrics_by_mine(spark: SparkSession, root: str) -> DataFrame:
     """Per mine and month: mean daily tons on rainy and dry days at the central weather station."""
     m = _models(spark, root)
-    days = m.daily_mine_production.select("mine_id", "date", "total_tons_extracted").join(
+    days = m.mine_day_rollup.select("mine_id", "date", "total_tons_extracted").join(
         m.daily_weather.select("date", "precipitation_sum"), "date", "left")
     return _rain_classes(days.withColumn("month", month_key("date")), ["mine_id", "month"],
                          "total_tons_extracted", "precipitation_sum")
@@ -61,7 +61,7 @@ def mine_local_rainy_metrics(spark: SparkSession, root: str) -> DataFrame:
     """As ``monthly_rainy_metrics_by_mine`` but with each mine's own site weather."""
     m = _models(spark, root)
     site = weather_api.weather_by_site_daily(m.staging("weather_responses"))
-    days = m.daily_mine_production.select("mine_id", "date", "total_tons_extracted").join(
+    days = m.mine_day_rollup.select("mine_id", "date", "total_tons_extracted").join(
         site.select("mine_id", "date", "precipitation_sum"), ["mine_id", "date"], "left")
     return _rain_classes(days.withColumn("month", month_key("date")), ["mine_id", "month"],
                          "total_tons_extracted", "precipitation_sum")
@@ -70,7 +70,7 @@ def mine_local_rainy_metrics(spark: SparkSession, root: str) -> DataFrame:
 def production_lost_without_weather(spark: SparkSession, root: str) -> DataFrame:
     """Per date without weather: mine-days and tons that drop out of the daily gold table."""
     m = _models(spark, root)
-    lost = m.daily_mine_production.join(m.daily_weather.select("date"), "date", "left_anti")
+    lost = m.mine_day_rollup.join(m.daily_weather.select("date"), "date", "left_anti")
     return (lost.groupBy("date")
                 .agg(F.count(F.lit(1)).alias("mine_days"),
                      F.sum("total_tons_extracted").alias("total_tons")))

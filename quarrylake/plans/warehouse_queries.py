@@ -96,8 +96,7 @@ def check_utilization_range(spark: SparkSession, root: str, run_ts=None) -> Data
 
 def check_weather_coverage(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     m = models(spark, root, run_ts)
-    return Q.check_coverage(m.daily_mine_production, m.daily_weather, "date",
-                            ["date", "mine_id"])
+    return Q.check_coverage(m.mine_day_rollup, m.daily_weather, "date", ["date", "mine_id"])
 
 
 def quality_checks(dpm: DataFrame, dmp: DataFrame, dw: DataFrame) -> dict[str, DataFrame]:
@@ -135,4 +134,4 @@ def quality_report(dpm: DataFrame, dmp: DataFrame, dw: DataFrame) -> DataFrame:
 def data_quality_report(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """The check report (not raising; the refresh jobs raise after writing it)."""
     m = models(spark, root, run_ts)
-    return quality_report(m.daily_production_metrics, m.daily_mine_production, m.daily_weather)
+    return quality_report(m.daily_production_metrics, m.mine_day_rollup, m.daily_weather)
