@@ -103,3 +103,37 @@ def rain_regressor_effect(spark: SparkSession, root: str) -> DataFrame:
     params = FC.fit_parameters(_mine_frame(spark, root), [REGRESSOR], ["mine_id"])
     return FC.regressor_effect_per_unit(params, 0, ["mine_id"]).withColumnRenamed(
         "effect_per_unit", "tons_per_mm")
+
+
+#: Days at the end of each series held out from the fit to measure accuracy.
+HOLDOUT_DAYS = 90
+
+
+def holdout_accuracy(frame: DataFrame, series: list[str], holdout_days: int = HOLDOUT_DAYS
+                     ) -> DataFrame:
+    """Per series: error of a forecast fitted without its last ``holdout_days`` days.
+
+    The fit sees only rows up to ``last_ds - holdout_days``; the held-out rows with
+    a known target are scored with that fit. ``mae`` is the mean absolute error,
+    ``baseline_mae`` that of predicting the training mean on every held-out day.
+    """
+    ends = frame.groupBy(*series).agg(F.max("ds").alias("_last"))
+    marked = frame.join(ends, series).withColumn(
+        "_train", F.col("ds") <= F.date_sub("_last", holdout_days))
+    train = marked.where("_train").drop("_last", "_train")
+    test = marked.where(~F.col("_train") & F.col("in_fit")).drop("_last", "_train")
+    params = FC.fit_parameters(train, [REGRESSOR], series)
+    scored = FC.score(test.select(*series, "ds", "y", REGRESSOR), params, [REGRESSOR], series)
+    means = (train.where("in_fit").groupBy(*series).agg(F.avg("y").alias("_mean"),
+                                                        F.count(F.lit(1)).alias("train_rows")))
+    return (scored.join(means, series)
+                  .groupBy(*series)
+                  .agg(F.first("train_rows").alias("train_rows"),
+                       F.count(F.lit(1)).alias("test_days"),
+                       F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae"),
+                       F.avg(F.abs(F.col("_mean") - F.col("y"))).alias("baseline_mae")))
+
+
+def forecast_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per mine series: held-out error of the production forecast against a mean baseline."""
+    return holdout_accuracy(cut_lineage(_mine_frame(spark, root)), ["mine_id"])

@@ -88,3 +88,28 @@ def test_last_regressor_is_by_date_not_row_order(spark):
     empty = spark.createDataFrame([(dt.date(2024, 1, 1), None)], "ds date, rain double")
     row = FC.last_regressor(empty, "rain").first()
     assert row["last_ds"] is None and row["rain"] is None
+
+
+def test_held_out_days_beat_the_mean_baseline_on_planted_series(spark):
+    from quarrylake.plans.forecasting import holdout_accuracy
+    rows = []
+    for series, seed in ((1, 5), (2, 6)):
+        ds, y, rain = planted(n=500, seed=seed, slope=1.5, weekly=80.0, noise=15.0)
+        rows += [(series, dt.date.fromisoformat(str(d)), float(v), float(r))
+                 for d, v, r in zip(ds, y, rain)]
+    df = spark.createDataFrame(rows, "series long, ds date, y double, precipitation_sum double")
+    frame = FC.training_frame(df, "ds", "y", ["precipitation_sum"], ["series"])
+    got = {r["series"]: r for r in holdout_accuracy(frame, ["series"]).collect()}
+    assert set(got) == {1, 2}
+    for r in got.values():
+        assert r["test_days"] == 90
+        assert r["mae"] < 0.5 * r["baseline_mae"]
+
+
+def test_holdout_accuracy_on_the_mine_series(spark, sf001):
+    from quarrylake.plans.forecasting import forecast_holdout_accuracy
+    rows = forecast_holdout_accuracy(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert np.isfinite(r["mae"]) and r["mae"] >= 0
+        assert r["test_days"] > 0
