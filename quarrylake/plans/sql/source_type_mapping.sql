@@ -2,7 +2,7 @@
 WITH c AS (
   SELECT DISTINCT table_name, column_name, column_type, is_nullable FROM source_columns
 ), b AS (
-  SELECT *, upper(regexp_extract(trim(column_type), '^([^( ]*)', 1)) AS base,
+  SELECT *, upper(regexp_extract(column_type, '^([^( ]*)', 1)) AS base,
          contains(lower(column_type), 'unsigned') AS unsigned,
          regexp_extract(column_type, '\(\s*(\d+)', 1) AS p,
          regexp_extract(column_type, '\(\s*\d+\s*,\s*(\d+)\s*\)', 1) AS s
