@@ -71,7 +71,7 @@ def enriched_production_logs(spark: SparkSession, root: str) -> DataFrame:
 def orphan_production_logs(spark: SparkSession, root: str) -> DataFrame:
     """Current logs whose mine never occurs in the mines table."""
     m = models(spark, root)
-    known = m.staging("mines").select("mine_id")
+    known = m.staging("mines").select("mine_id").distinct()
     return (m.current_production_logs.join(known, "mine_id", "left_anti")
             .select("log_id", "date", "mine_id", "tons_extracted"))
 
