@@ -253,3 +253,43 @@ def models_before(spark: SparkSession, staging: str, cut, run: RunContext,
               for name in ("mines", "production_logs", "equipment_sensors", "weather")}
     staged.update(tables or {})
     return ModelSet(spark, staging, run, staging=staged)
+
+
+# ------------------------------------------------------------------ incremental daily run
+class IncrementalRefresh:
+    """A daily run that touches only what the day's loads change.
+
+    The day's staged rows are merged into maintained current tables by the same
+    merges the streaming jobs use; only the mine-days, machine-days and days they
+    touch are recomputed, the gold rows of those days rewritten, and the months of
+    those days upserted into the monthly table. After any sequence of loads the
+    tables equal a full rebuild over all rows staged so far, without re-reading
+    the staged history.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, mines: DataFrame,
+                 run: RunContext | None = None):
+        from quarrylake.streaming.jobs import DailyMetricsMaintainer
+        self.spark = spark
+        self.warehouse = warehouse
+        self.run = run or RunContext.at()
+        self.job = DailyMetricsMaintainer(spark, warehouse, mines, self.run)
+
+    def apply(self, logs: DataFrame | None = None, sensors: DataFrame | None = None,
+              weather: DataFrame | None = None) -> None:
+        """Merge one day's loads (any of the three may be absent)."""
+        if logs is not None:
+            self.job.on_logs(logs, 0)
+        if sensors is not None:
+            self.job.on_sensors(sensors, 0)
+        if weather is not None:
+            self.job.on_weather(weather, 0)
+        if self.job.gold.exists():
+            write_model(self.spark, monthly_rainy_metrics(self.job.gold.read(), self.run),
+                        self.warehouse, "monthly_rainy_metrics", "replace")
+
+    def daily_production_metrics(self) -> DataFrame:
+        return self.job.gold.read()
+
+    def monthly_rainy_metrics(self) -> DataFrame:
+        return read_published(self.spark, self.warehouse, "monthly_rainy_metrics")

@@ -58,3 +58,8 @@ def duck_sf001(sf001):
 @pytest.fixture(scope="session")
 def duck_odd(odd):
     return duck_views(odd)
+
+
+@pytest.fixture(scope="session")
+def data_dir_small() -> str:
+    return os.path.join(data_root(), "sf0.001")
