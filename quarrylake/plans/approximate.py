@@ -17,8 +17,9 @@ from quarrylake.session import RunContext
 
 #: Relative standard deviation of the distinct-count sketch (well inside 5% error).
 DISTINCT_RSD = 0.01
-#: Quantile sketch accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+#: Quantile sketch accuracy: rank error at most n / accuracy, ten times inside the
+#: 1% of n the report allows, while keeping each group's summary small.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_daily_active_machines(spark: SparkSession, root: str) -> DataFrame:
