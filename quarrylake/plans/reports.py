@@ -276,3 +276,35 @@ def negative_fuel_readings(spark: SparkSession, root: str) -> DataFrame:
         "equipment_id", month_key(sensor_day()).alias("month"), fuel.alias("fuel"))
     return (neg.groupBy("equipment_id", "month")
                .agg(F.count(F.lit(1)).alias("readings"), F.min("fuel").alias("lowest_fuel")))
+
+
+def equipment_status_time_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine and day: share of observed time in the exact 'active' status.
+
+    Each current reading holds its status until the machine's next reading that
+    day; the day's last reading holds until midnight. Observed time runs from the
+    day's first reading to midnight. This weights readings by time where the
+    daily active rate weights them by count. The window is per machine and day,
+    so a machine that sends a large share of all readings still spreads over
+    many tasks.
+    """
+    from pyspark.sql import Window
+    cur = _models(spark, root).current_equipment_sensors
+    from quarrylake.plans.models import sensor_day
+    ts = F.col("timestamp").try_cast("timestamp_ntz")
+    rows = (cur.select(sensor_day().alias("date"), "equipment_id", "status", ts.alias("_t"))
+               .where(F.col("date").isNotNull() & F.col("_t").isNotNull()))
+    w = Window.partitionBy("equipment_id", "date").orderBy("_t")
+    midnight = F.date_add("date", 1).cast("timestamp_ntz")
+    # zone-less times: differences carry no zone or daylight-saving shift
+    held = F.timestamp_diff("MICROSECOND", F.col("_t"),
+                            F.coalesce(F.lead("_t").over(w), midnight)) / F.lit(1_000_000.0)
+    spans = rows.withColumn("_held", held)
+    agg = (spans.groupBy("date", "equipment_id")
+                .agg(F.count(F.lit(1)).alias("readings"),
+                     F.sum("_held").alias("observed_seconds"),
+                     F.sum(F.when(F.col("status") == F.lit(ACTIVE_STATUS), F.col("_held"))
+                           .otherwise(F.lit(0.0))).alias("active_seconds")))
+    return agg.withColumn("active_time_share",
+                          F.when(F.col("observed_seconds") > 0,
+                                 F.col("active_seconds") / F.col("observed_seconds")))
