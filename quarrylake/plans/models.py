@@ -10,7 +10,15 @@ Plan notes (checked with ``explain``):
   names, so the join sees one row per mine-day instead of one per log; current
   mines are unique on ``mine_id``, so the order changes no result.
 * The gold tables join day-level rollups (one row per day) onto the weather
-  spine; their size is bounded by the calendar, so AQE broadcasts them.
+  spine; their size is bounded by the calendar, so AQE broadcasts them. Gold
+  reads the mine-day rollup before mine enrichment, so its plan never resolves
+  the current mines.
+* ``daily_equipment`` keeps three exchanges on purpose: version resolution on
+  (timestamp, equipment_id), the daily rollup on (date, equipment_id) after a
+  partial aggregation, and the fill window on equipment_id over one row per
+  machine-day. One exchange on equipment_id alone would serve all three, but
+  would send every reading of a machine to one task; a machine that sends a
+  third of all readings would then stall the stage.
 """
 
 from __future__ import annotations
