@@ -19,13 +19,26 @@ from pyspark.sql.utils import AnalysisException
 from quarrylake.session import shared_checkpoint_dir
 
 PARTITION_COL = "part"
+#: Hidden folder beside a stored table's data holding its schema, so a table whose
+#: result was empty (a partitioned write of no rows leaves no data files) can
+#: still be read. Spark's file listing skips names starting with "_".
+SCHEMA_DIR = "_schema"
 
 
 class SchemaDriftError(ValueError):
     """Raised when rows to append do not match the stored table's columns and types."""
 
 
+def _schema_of(spark: SparkSession, path: str) -> T.StructType | None:
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}/{SCHEMA_DIR}").schema
+    except AnalysisException:
+        return None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
+    if _schema_of(spark, path) is not None:
+        return True
     try:
         spark.read.parquet(path).schema
         return True
@@ -33,6 +46,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table with its partition column, empty tables included."""
+    schema = _schema_of(spark, path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _record_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(
+        f"{path.rstrip('/')}/{SCHEMA_DIR}")
+
+
 _INTEGRAL_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 
 
@@ -109,11 +135,12 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], partition: Colum
            .sortWithinPartitions(PARTITION_COL, *keys)
            .write.mode("overwrite").option("partitionOverwriteMode", overwrite)
            .partitionBy(PARTITION_COL).parquet(path))
+    _record_schema(df.sparkSession, staged.schema, path)
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
     """A stored model without its partition column."""
-    df = spark.read.parquet(path)
+    df = read_stored(spark, path)
     return df.drop(PARTITION_COL) if PARTITION_COL in df.columns else df
 
 
@@ -171,7 +198,7 @@ def replace_key_set(spark: SparkSession, path: str, keys: Sequence[str], part: C
                                .unionByName(new_p.select(PARTITION_COL)))
     if not touched:
         return
-    stored = spark.read.parquet(path)
+    stored = read_stored(spark, path)
     kept = (stored.where(F.col(PARTITION_COL).isin(touched))
                   .join(affected.select(*keys).distinct(), list(keys), "left_anti"))
     merged = new_p.unionByName(kept.select(*new_p.columns))

@@ -76,3 +76,33 @@ def test_forward_fill_matches_brute_force(spark, vals, gaps):
         assert got[d] == (v if v is not None else last)
         if v is not None:
             last = v
+
+
+keyed = st.lists(st.tuples(st.integers(0, 40), st.integers(1, 3), st.sampled_from([1.0, 2.0, None])),
+                 min_size=0, max_size=15)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(keyed, keyed)
+def test_upsert_matches_brute_force_merge(spark, stored_rows, new_rows):
+    import os
+    import tempfile
+
+    from quarrylake.sources.sinks import read_model, replace_table, upsert_by_key
+
+    def frame(rows):
+        dedup = {}
+        for day, mine, value in rows:
+            dedup[(dt.date(2024, 1, 1) + dt.timedelta(days=day), mine)] = value
+        data = [(d, m, v) for (d, m), v in dedup.items()]
+        return dedup, spark.createDataFrame(data, "date date, mine_id long, v double")
+
+    old, old_df = frame(stored_rows)
+    new, new_df = frame(new_rows)
+    path = os.path.join(tempfile.mkdtemp(prefix="quarrylake-upsert-", dir="/tmp"), "t")
+    replace_table(spark, old_df, path, ["date", "mine_id"], "date", "date")
+    upsert_by_key(spark, new_df, path, ["date", "mine_id"], "date", "date")
+    got = {(r["date"], r["mine_id"]): r["v"] for r in read_model(spark, path).collect()}
+    want = dict(old)
+    want.update(new)
+    assert got == want
