@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -109,8 +110,8 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, first, last = keys[-1], firsts[-1], docs[-1]
 
 
-def overlap_bound(size: int, bits: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Most shingles that a set can share with each of others: every bit that only one of two
+def overlap_bound(size: np.ndarray, bits: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Most shingles that two sets, row by row, can share: every bit that only one of their
     signatures has is a shingle that the other set lacks."""
     mine = np.bitwise_count(bits & ~others).sum(axis=1, dtype=np.int64)
     theirs = np.bitwise_count(others & ~bits).sum(axis=1, dtype=np.int64)
@@ -121,23 +122,43 @@ def _passes(shared, size, sizes, percent: int):
     return 100 * shared >= percent * (size + sizes - shared)
 
 
-def _tile(percent: int):
-    def compare(tile):
-        """Pairs of different components in two blocks of a tile that the bitmaps can't rule out."""
-        import pandas as pd
-
-        own, other = tile[tile.left], tile[tile.right]
-        bits = np.frombuffer(b"".join(other.bits), np.uint64).reshape(len(other), -1)
-        sizes, docs, groups = (other[c].to_numpy() for c in ("size", "doc", "component"))
-        found = []
-        for doc, size, group, mine in zip(own.doc, own["size"], own.component, own.bits):
-            near = (groups != group) & (docs > doc if tile.same.iloc[0] else True)
-            near &= _passes(overlap_bound(size, np.frombuffer(mine, np.uint64), sizes, bits), size, sizes, percent)
-            found += [(doc, x) for x in docs[near]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+def _tiles(percent: int):
+    """Pairs of different components, in rows of whole tiles, that the bitmaps can't rule out.
+
+    All tiles of a batch are compared at once: each row with the next, the one after, and so on.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches(([held] if held else []) + ([batch] if batch else [])) if held or batch else None
+            if rows is None or not rows.num_rows:
+                continue
+            rows = rows.combine_chunks()
+            tile = np.stack([rows[c].to_numpy() for c in ("key", "i", "j")])
+            number = np.concatenate([[0], np.cumsum((tile[:, 1:] != tile[:, :-1]).any(axis=0))])
+            # the last tile may go on in the next batch
+            whole = int(np.searchsorted(number, number[-1])) if batch else len(number)
+            rest = rows.slice(whole).combine_chunks().to_batches()
+            held, rows, number = rest[0] if rest else None, rows.slice(0, whole), number[:whole]
+            if whole:
+                yield _likely(number, rows, percent)
     return compare
 
 
+def _likely(number: np.ndarray, rows: pa.Table, percent: int) -> pa.RecordBatch:
+    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(number), -1)
+    doc, size, group, left, right = (rows[c].to_numpy() for c in ("doc", "size", "component", "left", "right"))
+    found, step = [np.empty((2, 0), np.int64)], 1
+    while step < len(number) and (near := number[step:] == number[:-step]).any():
+        a = np.flatnonzero(near & (group[step:] != group[:-step])
+                           & (left[step:] & right[:-step] | left[:-step] & right[step:]))
+        b = a + step
+        a, b = (x[_passes(overlap_bound(size[a], bits[a], size[b], bits[b]), size[a], size[b], percent)] for x in (a, b))
+        found.append(np.stack([np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])]))
+        step += 1
+    return pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), names=["a", "b"])
+
+
 def _checker(percent: int, exact: bool):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,14 +231,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_tiles = (left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                           F.count("*").alias("held"))
                   .where("low < high").select("key", F.ceil(F.col("held") / BLOCK).alias("blocks")))
-    tiles = stored(left.join(open_tiles, "key").join(sets, "doc")
-                   .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
-                   .withColumn("peer", F.explode(F.expr("sequence(0, blocks - 1)")))
-                   .select("key", F.least("block", "peer").alias("i"), F.greatest("block", "peer").alias("j"),
-                           (F.col("block") <= F.col("peer")).alias("left"),
-                           (F.col("block") >= F.col("peer")).alias("right"),
-                           (F.col("i") == F.col("j")).alias("same"), "doc", "size", "component", "bits"), "tiles")
-    more = tiles.groupBy("key", "i", "j").applyInPandas(_tile(percent), "a long, b long").distinct()
+    tiles = (left.join(open_tiles, "key").join(sets, "doc")
+             .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
+             .withColumn("peer", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .select("key", F.least("block", "peer").alias("i"), F.greatest("block", "peer").alias("j"),
+                     (F.col("block") <= F.col("peer")).alias("left"),
+                     (F.col("block") >= F.col("peer")).alias("right"), "doc", "size", "component", "bits")
+             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
+    more = tiles.mapInArrow(_tiles(percent), "a long, b long").distinct()
     links = links.unionByName(_verified(more, sets, texts, words, percent))
     joined = classes.join(components(links), F.col("first") == F.col("node"), "left").select(
         "f", "g", "size", F.coalesce("component", "first").alias("component"))
