@@ -1,8 +1,8 @@
 """Links between texts whose sets of word shingles are nearly equal, found exactly.
 
 Two sets of similar size can differ in a bounded number of shingles only. So if the hash space
-is cut into one part more than that, they agree on all shingles of some part. Documents of a
-band of sizes that share a whole part form a tile. In a tile, signature bitmaps bound each
+is cut into more parts than that, they agree on all shingles of some part. Documents of a band
+of sizes that share a whole part form a tile. In a tile, signature bitmaps bound each
 overlap from above by bit counts, and the pairs left are settled on the sorted sets themselves.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from quarrylake.llm.graph import components
 from quarrylake.llm.shingles import mixed, shingle_sets
 from quarrylake.llm.storage import stored
 
+#: Fewest bits of a signature.
 BITS = 1024
 #: Documents of a tile that are compared with others at once.
 BLOCK = 2048
@@ -36,20 +38,30 @@ def band_start(band: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def _edges(band: int, percent: int) -> np.ndarray:
-    """Starts of the parts of the hash space for pairs whose smaller set lies in ``band``."""
+def _parts(band: int, percent: int) -> tuple[np.ndarray, int]:
+    """Starts of the parts of the hash space for pairs whose smaller set lies in ``band``, and on
+    how many parts such a pair agrees at least."""
     largest = band_start(band + 1, percent) - 1
-    parts = largest * (100 - percent) // percent + 1
-    return np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+    differ = largest * (100 - percent) // percent
+    # parts that are empty by chance say nothing, so there are some more than the fewest
+    empty = (differ + 1) * exp(-largest / (differ + 1))
+    agree = 1 + (int(empty + 2.5 * sqrt(empty)) if differ > 7 else 0)
+    parts = differ + agree
+    return np.array([(i << 64) // parts for i in range(parts)], np.uint64), agree
 
 
 def part_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
-    """Hash of the shingles in each part, with the part and the band."""
-    edges = _edges(band, percent)
+    """Hash of the shingles in each part, with the part and the band.
+
+    Two sets that agree on ``agree`` parts, fewer of them empty, agree on one that isn't. So
+    only a set with so many empty parts has keys for them.
+    """
+    edges, agree = _parts(band, percent)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles + np.uint64(1)), dtype=np.uint64)])
     at = np.append(np.searchsorted(shingles, edges), len(shingles))
-    inside = total[at[1:]] - total[at[:-1]]
-    return mixed(inside + mixed(edges + np.uint64(band + 1)))
+    keys = mixed(total[at[1:]] - total[at[:-1]] + mixed(edges + np.uint64(band + 1)))
+    held = at[1:] > at[:-1]
+    return keys[held] if len(held) - held.sum() < agree else keys
 
 
 def _band_of(size: int, percent: int) -> int:
@@ -60,11 +72,38 @@ def _band_of(size: int, percent: int) -> int:
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, bool)
-    bits[(mixed(shingles) % np.uint64(BITS)).astype(np.int64)] = True
+    """Bitmap of hashed shingles, of a power of two of bits, at least two for each shingle."""
+    bits = np.zeros(max(BITS, 1 << (2 * len(shingles)).bit_length()), bool)
+    bits[(mixed(shingles) & np.uint64(len(bits) - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
+class Signatures:
+    """Bitmaps of a batch of documents, by their width in 64-bit words."""
+
+    def __init__(self, sizes: np.ndarray, bitmaps: list[bytes]):
+        self.sizes, words = sizes, [np.frombuffer(b, np.uint64) for b in bitmaps]
+        self.widths = np.array([len(w) for w in words], np.int64)
+        self.folded = {}
+        for width in np.unique(self.widths).tolist():
+            use = np.flatnonzero(self.widths >= width)
+            place = np.zeros(len(words), np.int64)
+            place[use] = np.arange(len(use))
+            # the halves of a wider bitmap, laid over each other, are the narrower one
+            self.folded[width] = place, np.stack(
+                [np.bitwise_or.reduce(words[i].reshape(-1, width), axis=0) for i in use])
+
+    def similar(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+        """Whether the sets in places ``a`` and ``b``, pair by pair, may be as similar as asked."""
+        shared, width = np.empty(len(a), np.int64), np.minimum(self.widths[a], self.widths[b])
+        for w, (place, bits) in self.folded.items():
+            use = width == w
+            if use.any():
+                i, j = a[use], b[use]
+                shared[use] = overlap_bound(self.sizes[i], bits[place[i]], self.sizes[j], bits[place[j]])
+        return _passes(shared, self.sizes[a], self.sizes[b], percent)
+
+
 SKETCH = "doc long, size long, f long, g long, bits binary, keys array<long>"
 
 
@@ -146,14 +185,15 @@ def _tiles(percent: int):
 
 
 def _likely(number: np.ndarray, rows: pa.Table, percent: int) -> pa.RecordBatch:
-    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(number), -1)
     doc, size, group, left, right = (rows[c].to_numpy() for c in ("doc", "size", "component", "left", "right"))
+    signatures = Signatures(size, rows["bits"].to_pylist())
     found, step = [np.empty((2, 0), np.int64)], 1
     while step < len(number) and (near := number[step:] == number[:-step]).any():
         a = np.flatnonzero(near & (group[step:] != group[:-step])
                            & (left[step:] & right[:-step] | left[:-step] & right[step:]))
         b = a + step
-        a, b = (x[_passes(overlap_bound(size[a], bits[a], size[b], bits[b]), size[a], size[b], percent)] for x in (a, b))
+        use = signatures.similar(a, b, percent)
+        a, b = a[use], b[use]
         found.append(np.stack([np.minimum(doc[a], doc[b]), np.maximum(doc[a], doc[b])]))
         step += 1
     return pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), names=["a", "b"])
@@ -166,11 +206,12 @@ def _checker(percent: int, exact: bool):
             if exact:
                 shared = np.array([len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True))
                                    for x, y in zip(batch.column(4), batch.column(5))], np.int64)
+                use = _passes(shared, n, m, percent)
+            elif len(a):
+                both = Signatures(np.concatenate([n, m]), batch.column(4).to_pylist() + batch.column(5).to_pylist())
+                use = both.similar(np.arange(len(a)), np.arange(len(a), 2 * len(a)), percent)
             else:
-                x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(len(a), -1)
-                        for i in (4, 5))
-                shared = overlap_bound(n, x, m, y)
-            use = _passes(shared, n, m, percent)
+                continue
             yield pa.RecordBatch.from_arrays([pa.array(a[use]), pa.array(b[use])], names=["a", "b"])
     return check
 
@@ -182,9 +223,13 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "na", "nb", "va", "vb")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of candidate pairs, those whose sets are as similar as asked."""
-    likely = stored(_with_both(pairs, sets, "bits").mapInArrow(_checker(percent, False), "a long, b long"), "pairs")
+def _likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that the bitmaps can't rule out."""
+    return stored(_with_both(pairs, sets, "bits").mapInArrow(_checker(percent, False), "a long, b long"), "pairs")
+
+
+def _linked(likely: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join what the likely pairs with similar sets join."""
     named = likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +243,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
 
     exact = stored(texts.join(named, "doc", "left_semi")
                    .mapInArrow(shingled, "doc long, size long, shingles array<long>"), "sets")
-    return _with_both(likely, exact, "shingles").mapInArrow(_checker(percent, True), "a long, b long")
+    similar = lambda pairs: stored(_with_both(pairs, exact, "shingles").mapInArrow(
+        _checker(percent, True), "a long, b long"), "links")
+    # whole sets travel with each pair, so a document first meets one other only; of its further
+    # pairs, those that would join nothing new are left out
+    first = similar(likely.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    return first.unionByName(similar(_apart(likely, components(first))))
+
+
+def _apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
+    """Pairs whose documents lie in different components."""
+    one, two = (group.select(F.col("node").alias(p), F.col("component").alias(f"c{p}")) for p in "ab")
+    return pairs.join(one, "a", "left").join(two, "b", "left") \
+        .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -223,7 +280,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = firsts.select("doc", "size", "bits")
     keyed = firsts.select(F.explode("keys").alias("key"), "doc").repartition("key").sortWithinPartitions("key", "doc")
     stars = stored(keyed.mapInArrow(_stars, "key long, a long, b long"), "stars")
-    links = stored(_verified(stars.select("a", "b").distinct(), sets, texts, words, percent), "links")
+    links = _linked(_likely_pairs(stars.select("a", "b").distinct(), sets, percent), texts, words, percent)
     # a tile whose documents aren't all linked by way of its first is compared throughout
     group = components(links)
     left = (stars.join(group, F.col("b") == F.col("node"), "left")
@@ -239,7 +296,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      (F.col("block") >= F.col("peer")).alias("right"), "doc", "size", "component", "bits")
              .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
     more = tiles.mapInArrow(_tiles(percent), "a long, b long").distinct()
-    links = links.unionByName(_verified(more, sets, texts, words, percent))
+    links = links.unionByName(_linked(_likely_pairs(more, sets, percent), texts, words, percent))
     joined = classes.join(components(links), F.col("first") == F.col("node"), "left").select(
         "f", "g", "size", F.coalesce("component", "first").alias("component"))
     return (sketches.select("doc", "size", "f", "g").join(joined, ["f", "g", "size"], "left")
