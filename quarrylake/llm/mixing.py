@@ -96,6 +96,8 @@ def mix_sources(docs: DataFrame, source_col: str = "source", size_col: str = "si
     targets = stored(source_targets(parts.groupBy("key").agg(F.sum("held").alias("total")),
                                     weights, most), "targets")
     schedule = stored(slot_schedule(targets, slots), "schedule")
+    # a row for each slot, however large the corpus; only very many tiny sources add to them
+    near = F.broadcast(schedule) if schedule.count() <= 2 * slots else schedule
     lines = targets.join(schedule.groupBy("key").agg(F.count("*").alias("blocks")), "key", "left")
     offsets = parts.join(lines, "key").withColumn(
         "offset", F.sum("held").over(Window.partitionBy("key").orderBy("part")) - F.col("held"))
@@ -110,7 +112,7 @@ def mix_sources(docs: DataFrame, source_col: str = "source", size_col: str = "si
     pieces = placed.withColumn("reading", F.explode_outer(readings)).withColumn(
         "rank", F.least(F.floor(F.col("reading.begin") * F.col("blocks") / F.col("goal")),
                         F.col("blocks") - 1))
-    return unboxed(pieces.join(schedule, ["key", "rank"], "left"), **{
+    return unboxed(pieces.join(near, ["key", "rank"], "left"), **{
         "slot": F.col("slot"), "n_taken": F.coalesce("reading.taken", F.lit(0)).cast("long"),
         "source_size": F.col("total"), "target": F.col("target")})
 

@@ -25,7 +25,7 @@ SENTENCE, ELSEWHERE = 2, 24
 #: Without a sentence's end, a cut is possible after so many tokens.
 STRIDE = 256
 #: Tokens and bytes of text that are worked on at once, and words whose tokens are remembered.
-TOKENS, BYTES, WORDS = 1 << 20, 4 << 20, 1_200_000
+TOKENS, BYTES, WORDS = 1 << 20, 2 << 20, 400_000
 PIECES = pa.schema([("n", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
                     ("ids", pa.binary())])
