@@ -64,7 +64,7 @@ def first_and_latest(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
     ordered = list(order) + rest
     packed = F.struct(*[F.col(c) for c in ordered])
     agg = (df.groupBy(*keys)
-             .agg(F.count_distinct("version").alias("versions"),
+             .agg(F.size(F.collect_set("version")).alias("versions"),
                   F.min(packed).alias("_first"),
                   F.max(packed).alias("_current")))
     return agg.select(

@@ -276,14 +276,19 @@ class IncrementalRefresh:
         self.job = DailyMetricsMaintainer(spark, warehouse, mines, self.run)
 
     def apply(self, logs: DataFrame | None = None, sensors: DataFrame | None = None,
-              weather: DataFrame | None = None) -> None:
-        """Merge one day's loads (any of the three may be absent)."""
+              weather: DataFrame | None = None, load_id: str | None = None) -> None:
+        """Merge one day's loads (any of the three may be absent).
+
+        A caller that reruns a load that stopped part-way gives it the same ``load_id``,
+        which no other loads may have.
+        """
+        load_id = load_id or uuid.uuid4().hex
         if logs is not None:
-            self.job.on_logs(logs, 0)
+            self.job.on_logs(logs, load_id)
         if sensors is not None:
-            self.job.on_sensors(sensors, 0)
+            self.job.on_sensors(sensors, load_id)
         if weather is not None:
-            self.job.on_weather(weather, 0)
+            self.job.on_weather(weather, load_id)
         if self.job.gold.exists():
             write_model(self.spark, monthly_rainy_metrics(self.job.gold.read(), self.run),
                         self.warehouse, "monthly_rainy_metrics", "replace")

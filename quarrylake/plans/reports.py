@@ -292,9 +292,9 @@ def equipment_status_time_share(spark: SparkSession, root: str) -> DataFrame:
     cur = _models(spark, root).current_equipment_sensors
     from quarrylake.plans.models import sensor_day
     ts = F.col("timestamp").try_cast("timestamp_ntz")
-    rows = (cur.select(sensor_day().alias("date"), "equipment_id", "status", ts.alias("_t"))
+    rows = (cur.select(sensor_day().alias("date"), "equipment_id", "status", "timestamp", ts.alias("_t"))
                .where(F.col("date").isNotNull() & F.col("_t").isNotNull()))
-    w = Window.partitionBy("equipment_id", "date").orderBy("_t")
+    w = Window.partitionBy("equipment_id", "date").orderBy("_t", "timestamp", "status")
     midnight = F.date_add("date", 1).cast("timestamp_ntz")
     # zone-less times: differences carry no zone or daylight-saving shift
     held = F.timestamp_diff("MICROSECOND", F.col("_t"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -97,21 +97,21 @@ def append_staging(spark: SparkSession, df: DataFrame, path: str, table: str,
 
     The table is created when absent. Incoming columns must match the stored
     table (or ``schema`` for a new one) exactly, else :class:`SchemaDriftError`.
-    With ``version`` given, a load whose version the table already holds is
-    skipped, so rerunning a run's load never stages its rows twice.
+    With ``version`` given, rows that the table already holds for that version are
+    left out, so rerunning a load stages each of its rows once, also after a load
+    that stopped part-way, while another load of the same second lands in full.
     """
     exists = table_exists(spark, path)
     target = spark.read.parquet(path).schema if exists else (schema or df.schema)
     _check_schema(df.schema, target, table)
-    if exists and version is not None:
-        already = (spark.read.parquet(path).where(F.col("version") == F.lit(version))
-                   .limit(1).count())
-        if already:
-            return 0
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("version") == F.lit(version)).count() \
-        if version is not None else -1
+    if exists and version is not None:
+        staged = spark.read.parquet(path).where(F.col("version") == F.lit(version))
+        if not staged.isEmpty():
+            rows = rows.exceptAll(staged.select(*rows.columns))
+    appended = Observation()
+    rows.observe(appended, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return appended.get["rows"]
 
 
 def partition_expr(key_col: str, kind: str) -> Column:
@@ -125,13 +125,16 @@ def partition_expr(key_col: str, kind: str) -> Column:
 
 def write_sorted(df: DataFrame, path: str, keys: Sequence[str], partition: Column,
                  overwrite: str = "static") -> None:
-    """Write partitioned by ``partition``, each partition one sorted file set.
+    """Write partitioned by ``partition``, each partition as files of successive key ranges.
+
+    Rows are dealt out by ranges of partition and key, so a partition with a large
+    share of all rows is written by many tasks.
 
     ``overwrite="static"`` replaces the whole table; ``"dynamic"`` replaces only
     the partitions the rows fall in.
     """
     staged = df.withColumn(PARTITION_COL, partition)
-    (staged.repartition(PARTITION_COL)
+    (staged.repartitionByRange(PARTITION_COL, *keys)
            .sortWithinPartitions(PARTITION_COL, *keys)
            .write.mode("overwrite").option("partitionOverwriteMode", overwrite)
            .partitionBy(PARTITION_COL).parquet(path))

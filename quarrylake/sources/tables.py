@@ -15,11 +15,13 @@ from quarrylake.schemas import STAGING_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
-    """Path of table ``name`` under ``root``; accepts both layouts."""
-    with_suffix = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(with_suffix):
-        return with_suffix
-    return os.path.join(root, name)
+    """Path of table ``name`` under ``root``, for reading and for writing.
+
+    That is ``<root>/<name>.parquet``, unless a local root already holds the table
+    without the suffix.
+    """
+    plain, with_suffix = (os.path.join(root, n) for n in (name, f"{name}.parquet"))
+    return plain if os.path.exists(plain) and not os.path.exists(with_suffix) else with_suffix
 
 
 def read_table(spark: SparkSession, root: str, name: str,
