@@ -4,10 +4,16 @@ Tables are Parquet folders. Keyed models are partitioned by a coarse calendar
 column derived from their key (month of a date key, year of a month key), so an
 upsert rewrites only the partitions its new rows touch, through Spark's dynamic
 partition overwrite. Failures raise; nothing is swallowed.
+
+A stored table has one writer at a time. New content is first written in full to the
+shared checkpoint folder and noted beside the table; only then are the table's files
+replaced. A write that stopped while replacing them is completed from that copy before
+the table's next write (:func:`finish_write`), so no stored row is lost.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -23,6 +29,11 @@ PARTITION_COL = "part"
 #: result was empty (a partitioned write of no rows leaves no data files) can
 #: still be read. Spark's file listing skips names starting with "_".
 SCHEMA_DIR = "_schema"
+#: Folder name that Spark gives the partition of rows without a partition value.
+NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: A write whose new content is complete: its copy, the table's schema and sort keys, and the
+#: partition folders left without rows (null: the write replaces the whole table).
+PENDING_WRITE = "copy string, schema string, keys array<string>, emptied array<string>"
 
 
 class SchemaDriftError(ValueError):
@@ -123,22 +134,77 @@ def partition_expr(key_col: str, kind: str) -> Column:
     raise ValueError(f"unknown partition kind {kind}")
 
 
-def write_sorted(df: DataFrame, path: str, keys: Sequence[str], partition: Column,
-                 overwrite: str = "static") -> None:
-    """Write partitioned by ``partition``, each partition as files of successive key ranges.
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str], partition: Column) -> None:
+    """Write a new folder partitioned by ``partition``, each as files of successive key ranges.
 
     Rows are dealt out by ranges of partition and key, so a partition with a large
     share of all rows is written by many tasks.
+    """
+    (df.withColumn(PARTITION_COL, partition)
+       .repartitionByRange(PARTITION_COL, *keys)
+       .sortWithinPartitions(PARTITION_COL, *keys)
+       .write.partitionBy(PARTITION_COL).parquet(path))
+
+
+def in_partitions(values: Sequence) -> Column:
+    """True for rows of the listed partitions; None lists that of keys without a calendar value."""
+    known = F.col(PARTITION_COL).isin([v for v in values if v is not None])
+    return known | F.col(PARTITION_COL).isNull() if None in values else known
+
+
+def _pending(path: str) -> str:
+    return f"{path.rstrip('/')}-pending"
+
+
+def _note_pending(spark: SparkSession, path: str, writes: list[tuple]) -> None:
+    spark.createDataFrame(writes, PENDING_WRITE).coalesce(1) \
+        .write.mode("overwrite").parquet(_pending(path))
 
-    ``overwrite="static"`` replaces the whole table; ``"dynamic"`` replaces only
-    the partitions the rows fall in.
+
+def finish_write(spark: SparkSession, path: str) -> None:
+    """Complete the table's last write if it stopped while replacing files.
+
+    Only the table's writer may call this. Repeating a write that had replaced all or some of
+    its files gives the same table.
     """
-    staged = df.withColumn(PARTITION_COL, partition)
-    (staged.repartitionByRange(PARTITION_COL, *keys)
-           .sortWithinPartitions(PARTITION_COL, *keys)
-           .write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-           .partitionBy(PARTITION_COL).parquet(path))
-    _record_schema(df.sparkSession, staged.schema, path)
+    try:
+        writes = spark.read.schema(PENDING_WRITE).parquet(_pending(path)).collect()
+    except AnalysisException:  # nothing was ever written here
+        return
+    for write in writes:
+        _replace_files(spark, path, write["copy"], T.StructType.fromJson(json.loads(write["schema"])),
+                       write["keys"], write["emptied"])
+        _note_pending(spark, path, [])
+
+
+def _replace_files(spark: SparkSession, path: str, copy: str, schema: T.StructType, keys: list[str],
+                   emptied: list[str] | None) -> None:
+    """Replace the partitions that ``copy`` holds and empty those listed; the whole table if None."""
+    overwrite = "static" if emptied is None else "dynamic"
+    (spark.read.schema(schema).parquet(copy)
+          .sortWithinPartitions(PARTITION_COL, *keys)
+          .write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+          .partitionBy(PARTITION_COL).parquet(path))
+    columns = T.StructType([f for f in schema.fields if f.name != PARTITION_COL])
+    for folder in emptied or []:
+        # a partitioned write leaves partitions without new rows alone
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    _record_schema(spark, schema, path)
+
+
+def _write_safely(df: DataFrame, path: str, keys: Sequence[str], partition: Column,
+                  touched: Sequence | None = None) -> None:
+    """Make ``df`` the content of the ``touched`` partitions, or of the whole table if None."""
+    spark = df.sparkSession
+    copy = _scratch(spark, "table-write")
+    write_sorted(df, copy, keys, partition)
+    schema = df.withColumn(PARTITION_COL, partition).schema
+    emptied = None
+    if touched is not None:
+        filled = partition_values(spark.read.schema(schema).parquet(copy))
+        emptied = [f"{PARTITION_COL}={NO_PARTITION if v is None else v}" for v in set(touched) - set(filled)]
+    _note_pending(spark, path, [(copy, schema.json(), list(keys), emptied)])
+    finish_write(spark, path)
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
@@ -154,22 +220,25 @@ def _scratch(spark: SparkSession, label: str) -> str:
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str],
                   key_col: str, kind: str) -> None:
-    """Rebuild a table in full (every partition replaced, stale ones removed)."""
-    write_sorted(df, path, keys, partition_expr(key_col, kind), overwrite="static")
+    """Rebuild a table in full (every partition replaced, stale ones removed).
+
+    The old table stays as it is until ``df`` is computed.
+    """
+    _write_safely(df, path, keys, partition_expr(key_col, kind))
 
 
 def upsert_by_key(spark: SparkSession, new: DataFrame, path: str, keys: Sequence[str],
                   key_col: str, kind: str) -> None:
     """Replace stored rows whose key ``new`` holds; keep every other stored row.
 
-    The partition follows from the key (month of a date key, year of a month
-    key), so only the partitions the new rows name are read and rewritten; a
-    failed run is recovered by rerunning, since the merge is recomputed from the
-    inputs.
+    ``new`` is computed once. The partition follows from the key (month of a date key,
+    year of a month key), so only the partitions the new rows name are read and rewritten.
     """
     part = partition_expr(key_col, kind)
-    affected = new.select(*keys).distinct().withColumn(PARTITION_COL, part)
-    replace_key_set(spark, path, keys, part, affected, new)
+    copy = _scratch(spark, "upsert")
+    new.write.parquet(copy)
+    rows = spark.read.schema(new.schema).parquet(copy)
+    replace_key_set(spark, path, keys, part, rows.select(*keys, part.alias(PARTITION_COL)), rows)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -189,34 +258,18 @@ def replace_key_set(spark: SparkSession, path: str, keys: Sequence[str], part: C
 
     ``affected`` holds key columns plus ``part`` (the partitions those keys were
     or are stored in); ``rows`` holds the new content of those keys (a key absent
-    from ``rows`` is deleted). Only touched partitions are read and rewritten:
-    their values are listed first and applied as a static partition filter, and
-    the merged rows pass through a run-unique copy under the checkpoint directory.
+    from ``rows`` is deleted). Both are read more than once, so pass stored rows.
+    Only touched partitions are read and rewritten: their values are listed first
+    and applied as a static partition filter.
     """
-    new_p = rows.withColumn(PARTITION_COL, part)
+    finish_write(spark, path)
     if not table_exists(spark, path):
-        write_sorted(rows, path, keys, part, overwrite="static")
+        _write_safely(rows, path, keys, part)
         return
     touched = partition_values(affected.select(PARTITION_COL)
-                               .unionByName(new_p.select(PARTITION_COL)))
+                               .unionByName(rows.select(part.alias(PARTITION_COL))))
     if not touched:
         return
-    stored = read_stored(spark, path)
-    kept = (stored.where(F.col(PARTITION_COL).isin(touched))
-                  .join(affected.select(*keys).distinct(), list(keys), "left_anti"))
-    merged = new_p.unionByName(kept.select(*new_p.columns))
-    scratch = _scratch(spark, "rewrite")
-    merged.write.mode("errorifexists").parquet(scratch)
-    staged = spark.read.parquet(scratch)
-    present = set(partition_values(staged))
-    if present >= set(touched):
-        write_sorted(staged.drop(PARTITION_COL), path, keys, part, overwrite="dynamic")
-        return
-    # A touched partition lost all its rows; dynamic overwrite cannot drop a
-    # partition, so rewrite the table in full from a staged copy instead.
-    whole = stored.join(affected.select(*keys).distinct(), list(keys), "left_anti") \
-        .drop(PARTITION_COL).unionByName(rows.select(*[c for c in stored.columns
-                                                       if c != PARTITION_COL]))
-    full_scratch = _scratch(spark, "rewrite-full")
-    whole.write.mode("errorifexists").parquet(full_scratch)
-    write_sorted(spark.read.parquet(full_scratch), path, keys, part, overwrite="static")
+    kept = (read_stored(spark, path).where(in_partitions(touched))
+            .join(affected.select(*keys), list(keys), "left_anti"))
+    _write_safely(rows.unionByName(kept.select(*rows.columns)), path, keys, part, touched)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarrylake.schemas import MINES, PRODUCTION_LOGS
-from quarrylake.sources import tables
+from quarrylake.sources import sinks, tables
 from quarrylake.sources.sinks import append_staging, read_stored, write_sorted, partition_expr
 from quarrylake.streaming import jobs, maintain
 
@@ -85,3 +85,57 @@ def test_one_path_for_writing_and_reading(spark):
     root = "file://" + scratch()
     spark.range(3).write.parquet(tables.table_path(root, "numbers"))
     assert tables.read_table(spark, root, "numbers").count() == 3
+
+
+def day_rows(spark, rows):
+    return spark.createDataFrame(rows, "date date, mine_id long, tons double")
+
+
+def stored_days(spark, path):
+    return sorted(((r["date"], r["mine_id"], r["tons"]) for r in sinks.read_model(spark, path).collect()), key=str)
+
+
+@pytest.mark.parametrize("replaced", ["nothing", "deleted", "all"])
+def test_stopped_table_write_is_completed(spark, monkeypatch, replaced):
+    """The upsert stops before, while and after it replaces the files of January."""
+    path, keys = os.path.join(scratch(), "t"), ["date", "mine_id"]
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    sinks.replace_table(spark, day_rows(spark, [(jan, 1, 1.0), (jan, 2, 2.0), (feb, 1, 3.0)]), path, keys, "date", "date")
+    real = sinks._replace_files
+
+    def stopping(session, target, *args):
+        if replaced == "deleted":
+            session.createDataFrame([], "mine_id long").write.mode("overwrite").parquet(f"{target}/part=202401")
+        elif replaced == "all":
+            real(session, target, *args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "_replace_files", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        sinks.upsert_by_key(spark, day_rows(spark, [(jan, 1, 9.0)]), path, keys, "date", "date")
+    monkeypatch.undo()
+    sinks.upsert_by_key(spark, day_rows(spark, [(feb, 2, 4.0)]), path, keys, "date", "date")
+    assert stored_days(spark, path) == [(jan, 1, 9.0), (jan, 2, 2.0), (feb, 1, 3.0), (feb, 2, 4.0)]
+
+
+def test_failed_computation_leaves_the_old_table(spark):
+    path, keys = os.path.join(scratch(), "t"), ["date", "mine_id"]
+    old = [(dt.date(2024, 1, 1), 1, 1.0)]
+    sinks.replace_table(spark, day_rows(spark, old), path, keys, "date", "date")
+    failing = day_rows(spark, old).withColumn("tons", F.raise_error(F.lit("no result")).cast("double"))
+    with pytest.raises(Exception, match="no result"):
+        sinks.replace_table(spark, failing, path, keys, "date", "date")
+    assert stored_days(spark, path) == old
+
+
+def test_emptied_and_undated_partitions(spark):
+    """Deleting a month's last row leaves other files alone; rows without a date keep their own partition."""
+    path, keys = os.path.join(scratch(), "t"), ["mine_id"]
+    jan, feb, part = dt.date(2024, 1, 1), dt.date(2024, 2, 1), partition_expr("date", "date")
+    sinks.replace_table(spark, day_rows(spark, [(jan, 1, 1.0), (feb, 2, 2.0), (None, 3, 3.0), (None, 4, 4.0)]),
+                        path, keys, "date", "date")
+    untouched = {f for f in read_stored(spark, path).inputFiles() if "part=202402" in f}
+    gone = day_rows(spark, [(jan, 1, None), (None, 3, None)]).select("mine_id", part.alias("part"))
+    sinks.replace_key_set(spark, path, keys, part, gone, day_rows(spark, []))
+    assert stored_days(spark, path) == [(None, 4, 4.0), (feb, 2, 2.0)]
+    assert untouched <= set(read_stored(spark, path).inputFiles())
