@@ -20,7 +20,9 @@ from quarrylake.llm.vectors import matrix, unit, usable
 
 #: Rows that a block of vectors, and a block of queries, should hold.
 ROWS, QUERIES = 16_384, 2048
-LINES, WIDTH, GROWTH, FIRST = 64, 1.0, 1.25, 0.35
+LINES, WIDTH, GROWTH, FIRST = 32, 1.0, 1.25, 0.35
+#: More than rounding can change a cosine.
+ROUNDING = 1e-9
 
 
 def least_collisions(lines: int, width: float, miss: float = 2.0) -> int:
@@ -37,13 +39,18 @@ class ProjectedBlock:
         self.ids, self.rows = ids, unit(rows)
         self.lines = np.random.default_rng(seed).normal(size=(rows.shape[1], LINES))
         values = self.rows @ self.lines
-        self.order = np.argsort(values, axis=0, kind="stable").T.astype(np.int32)
+        self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(values.T, self.order, axis=1)
         self.least = least_collisions(LINES, WIDTH)
+        self.first = FIRST
 
     def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the ``k`` nearest rows found, other than ``own``; ties by id."""
-        at, radius = query @ self.lines, FIRST
+        """Ids and cosines of the ``k`` nearest rows found, other than ``own``; ties by id.
+
+        The first windows are a step smaller than the last ones of the query before, whose
+        neighbours are likely about as far away.
+        """
+        at, radius = query @ self.lines, self.first
         hits = np.zeros(len(self.ids), np.int64)
         left = right = np.array([np.searchsorted(v, a) for v, a in zip(self.values, at)])
         score = np.full(len(self.ids), -np.inf)
@@ -58,19 +65,25 @@ class ProjectedBlock:
             left, right = low, high
             new = np.flatnonzero((hits >= self.least) & ~seen)
             seen[new] = True
-            score[new] = (self.rows[new] * query).sum(axis=1)
+            score[new] = self.rows[new] @ query
             found = np.partition(score, len(score) - wanted)[len(score) - wanted]
             # unit vectors at this distance have this cosine; beyond 2 there are none
             if found >= 1 - radius ** 2 / 2 or radius > 2 and seen.all():
                 break
             radius *= GROWTH
-        best = np.flatnonzero(score >= found) if wanted else np.empty(0, int)
-        best = best[np.lexsort((self.ids[best], -score[best]))][:k]
-        return self.ids[best], score[best]
+        if not wanted:
+            return self.ids[:0], score[:0]
+        self.first = max(FIRST, radius / GROWTH)
+        best = np.flatnonzero(score >= found - ROUNDING)
+        # summed row by row, so that equal vectors have equal cosines wherever they lie
+        exact = (self.rows[best] * query).sum(axis=1)
+        order = np.lexsort((self.ids[best], -exact))[:k]
+        return self.ids[best[order]], exact[order]
 
 
 def _search(k: int):
     def search(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("id")
         asked, held, rows = tile[tile["query"]], tile[~tile["query"]], []
         if len(asked) and len(held):
             block = ProjectedBlock(held.id.to_numpy(), matrix(held.vector))
