@@ -75,6 +75,34 @@ def production_forecast(spark: SparkSession, root: str) -> DataFrame:
     return publish_forecast(frame, params, [], "total_production_daily")
 
 
+# ------------------------------------------------------------------ other rain
+def rain_scenarios(calendar: DataFrame, dw: DataFrame) -> DataFrame:
+    """The days of ``calendar`` once per assumption about their precipitation.
+
+    ``last_value`` holds the calendar's own figure, ``last_year`` repeats that of 365 days
+    earlier (the calendar's where there is none), and ``dry`` is without rain.
+    """
+    year_ago = dw.select(F.date_add("date", 365).alias("ds"), F.col(REGRESSOR).alias("_year_ago"))
+    days = calendar.join(year_ago, "ds", "left")
+    assumed = F.array(*[F.struct(F.lit(name).alias("scenario"), rain.cast("double").alias("rain")) for name, rain in (
+        ("last_value", F.col(REGRESSOR)),
+        ("last_year", F.coalesce("_year_ago", REGRESSOR)),
+        ("dry", F.lit(0.0)))])
+    return days.select("ds", F.explode(assumed).alias("_a")).select(
+        "_a.scenario", "ds", F.col("_a.rain").alias(REGRESSOR))
+
+
+def forecast_rain_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Next year's daily production if rain stays, repeats last year's, or fails to come."""
+    m = _models(spark, root)
+    frame = cut_lineage(daily_training_frame(m.daily_production_metrics))
+    params = FC.fit_parameters(frame, [REGRESSOR])
+    days = rain_scenarios(FC.future_calendar(frame, [REGRESSOR]), m.daily_weather)
+    return FC.score(days, params, [REGRESSOR]).select(
+        "scenario", F.col("ds").alias("date"), REGRESSOR,
+        F.col("yhat").alias("total_production_daily"), f"{REGRESSOR}_effect")
+
+
 # ------------------------------------------------------------------ one series per mine
 def mine_training_frame(dmp: DataFrame, dw: DataFrame) -> DataFrame:
     """Per mine and day: tons, and the central weather station's precipitation (NULL if none)."""

@@ -26,7 +26,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarrylake.operators import forecast as FC
@@ -40,7 +40,8 @@ from quarrylake.plans.warehouse_queries import quality_checks
 from quarrylake.schemas import STAGING_SCHEMAS
 from quarrylake.session import RunContext, cut_lineage, shared_checkpoint_dir
 from quarrylake.sources.sinks import (
-    append_staging, publish_view, read_model, replace_table, upsert_by_key,
+    PARTITION_COL, append_staging, finish_write, partition_expr, publish_view, read_model, replace_key_set,
+    replace_table, upsert_by_key,
 )
 from quarrylake.sources.tables import table_path
 
@@ -195,9 +196,12 @@ class DailyRefresh:
 
 # ------------------------------------------------------------------ full rebuild
 def rebuild_all(spark: SparkSession, staging: str, warehouse: str,
-                run: RunContext) -> dict[str, int]:
-    """Overwrite every silver and gold table from all staged rows; staging is only read."""
-    m = ModelSet(spark, staging, run)
+                run: RunContext, models: ModelSet | None = None) -> dict[str, int]:
+    """Overwrite every silver and gold table from all staged rows; staging is only read.
+
+    With ``models`` given, the tables hold those instead.
+    """
+    m = models or ModelSet(spark, staging, run)
     counts: dict[str, int] = {}
     scratch = run_folder(spark, "rebuild")
     silver = {
@@ -238,6 +242,72 @@ def upsert_model(spark: SparkSession, stored_path: str, new: DataFrame, name: st
     return read_model(spark, stored_path)
 
 
+#: Relative difference up to which two computed figures count as the same: sums of
+#: doubles depend on the order in which tasks add them up.
+SAME_WITHIN = 1e-9
+
+
+def differs(old: Column, new: Column, kind: str) -> Column:
+    """True where two values of a column differ, NULL being equal to NULL."""
+    same = old.eqNullSafe(new)
+    if kind == "double":
+        near = F.abs(old - new) <= SAME_WITHIN * F.greatest(F.abs(old), F.abs(new))
+        same = same | F.coalesce(near, F.lit(False))
+    return ~same
+
+
+def changed_rows(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys whose row was added, removed or changed, with the ``old`` and the ``new`` values.
+
+    The run's ``version`` is not compared.
+    """
+    values = {n: t for n, t in new.dtypes if n not in (*keys, "version")}
+    side = lambda df, name: df.select(*keys, F.struct(*values).alias(name))
+    both = side(stored, "old").join(side(new, "new"), keys, "full_outer")
+    changed = F.col("old").isNull() | F.col("new").isNull()
+    for name, kind in values.items():
+        changed = changed | differs(F.col("old")[name], F.col("new")[name], kind)
+    return both.where(changed)
+
+
+def update_models(spark: SparkSession, staging: str, warehouse: str, run: RunContext) -> DataFrame:
+    """Bring the stored silver and gold tables up to date with staging; list the restated daily figures.
+
+    The models are computed from staging, which finds late rows, corrections and moved logs
+    wherever they fall. Only rows that differ from the stored ones are replaced, so months without
+    a change are not written. A run that stopped is completed by running again. Where re-reading
+    staging is too much, :class:`IncrementalRefresh` keeps the current rows instead.
+
+    Returns (date, measure, old_value, new_value) for the figures of ``daily_production_metrics``.
+    """
+    m, scratch = ModelSet(spark, staging, run), run_folder(spark, "update")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
+
+    def update(name: str, model: DataFrame) -> tuple[DataFrame, DataFrame]:
+        keys, key_col, kind = MODEL_LAYOUT[name]
+        path, part = f"{warehouse.rstrip('/')}/{name}", partition_expr(key_col, kind)
+        finish_write(spark, path)
+        new = written(model, name)
+        changes = written(changed_rows(read_model(spark, path), new, keys), f"{name}-changes")
+        replace_key_set(spark, path, keys, part, changes.select(*keys, part.alias(PARTITION_COL)),
+                        new.join(changes.select(*keys), keys, "left_semi"))
+        return new, changes
+
+    mine_days, _ = update("daily_mine_production", m.daily_mine_production)
+    machine_days, _ = update("daily_equipment", m.daily_equipment)
+    weather_days, _ = update("daily_weather", m.daily_weather)
+    gold, changes = update("daily_production_metrics",
+                           daily_production_metrics(weather_days, mine_days, machine_days, run))
+    update("monthly_rainy_metrics", monthly_rainy_metrics(gold, run))
+    figures = F.array(*[F.struct(F.lit(n).alias("measure"), F.col("old")[n].alias("old_value"),
+                                 F.col("new")[n].alias("new_value")) for n, t in gold.dtypes if t == "double"])
+    return changes.select("date", F.explode(figures).alias("f")).select("date", "f.*") \
+        .where(differs(F.col("old_value"), F.col("new_value"), "double"))
+
+
 def stale_keys(stored: DataFrame, current: DataFrame, keys: list[str],
                columns: list[str]) -> DataFrame:
     """Stored rows whose key the current result no longer holds."""

@@ -65,6 +65,14 @@ SITE_WEATHER = T.StructType([
     *AUDIT_FIELDS,
 ])
 
+EQUIPMENT_ASSIGNMENTS = T.StructType([
+    T.StructField("assignment_id", T.LongType(), True),
+    T.StructField("equipment_id", T.StringType(), True),
+    T.StructField("mine_id", T.LongType(), True),
+    T.StructField("assigned_from", T.DateType(), True),
+    *AUDIT_FIELDS,
+])
+
 SOURCE_COLUMNS = T.StructType([
     T.StructField("table_name", T.StringType(), True),
     T.StructField("ordinal", T.IntegerType(), True),
@@ -92,6 +100,7 @@ STAGING_SCHEMAS = {
     "production_logs": PRODUCTION_LOGS,
     "equipment_sensors": EQUIPMENT_SENSORS,
     "weather": WEATHER,
+    "equipment_assignments": EQUIPMENT_ASSIGNMENTS,
     "weather_responses": WEATHER_RESPONSES,
     "source_columns": SOURCE_COLUMNS,
     "site_weather": SITE_WEATHER,
@@ -103,6 +112,7 @@ NATURAL_KEYS = {
     "production_logs": ["log_id"],
     "equipment_sensors": ["timestamp", "equipment_id"],
     "weather": ["time"],
+    "equipment_assignments": ["assignment_id"],
     "site_weather": ["request_id", "time"],
 }
 

@@ -112,6 +112,7 @@ def append_staging(spark: SparkSession, df: DataFrame, path: str, table: str,
     left out, so rerunning a load stages each of its rows once, also after a load
     that stopped part-way, while another load of the same second lands in full.
     """
+    finish_write(spark, path)
     exists = table_exists(spark, path)
     target = spark.read.parquet(path).schema if exists else (schema or df.schema)
     _check_schema(df.schema, target, table)
@@ -125,6 +126,14 @@ def append_staging(spark: SparkSession, df: DataFrame, path: str, table: str,
     return appended.get["rows"]
 
 
+def replace_staging(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole content of a staging table, which stays as it is until ``df`` is computed."""
+    copy = _scratch(spark, "staging-write")
+    df.write.parquet(copy)
+    _note_pending(spark, path, [(copy, df.schema.json(), [], None)])
+    finish_write(spark, path)
+
+
 def partition_expr(key_col: str, kind: str) -> Column:
     """Partition value of a key: month (yyyymm) of a date key, year of a yyyymm key."""
     if kind == "date":
@@ -180,6 +189,9 @@ def finish_write(spark: SparkSession, path: str) -> None:
 def _replace_files(spark: SparkSession, path: str, copy: str, schema: T.StructType, keys: list[str],
                    emptied: list[str] | None) -> None:
     """Replace the partitions that ``copy`` holds and empty those listed; the whole table if None."""
+    if PARTITION_COL not in schema.names:  # a staging table
+        spark.read.schema(schema).parquet(copy).write.mode("overwrite").parquet(path)
+        return
     overwrite = "static" if emptied is None else "dynamic"
     (spark.read.schema(schema).parquet(copy)
           .sortWithinPartitions(PARTITION_COL, *keys)

@@ -11,7 +11,7 @@ import pytest
 from quarrylake.session import build_session, ensure_checkpoint_dir
 
 STAGING_TABLES = ["mines", "production_logs", "equipment_sensors", "weather",
-                  "weather_responses", "source_columns"]
+                  "weather_responses", "source_columns", "equipment_assignments"]
 
 
 def data_root() -> str:
