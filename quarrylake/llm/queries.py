@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarrylake.llm import chat, language, line_dedup, mixing, neighbours, ngram_join, packing, sharding, \
-    vector_dedup, warc
+from quarrylake.llm import byte_pairs, chat, collocations, language, line_dedup, mixing, neighbours, ngram_join, \
+    packing, sharding, vector_dedup, warc
 from quarrylake.llm.storage import corpus_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def word_tokenizer() -> str:
@@ -99,3 +100,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five embeddings nearest to each one whose id is a multiple of 50."""
     rows = corpus_table(spark, folder, "embeddings")
     return neighbours.nearest_vectors(rows, rows.where(F.col("vec_id") % 50 == 0))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number and a digest of its byte-level tokens, and a digest of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    docs = corpus_table(spark, folder, "documents").select(
+        "doc_id", byte_pairs.encode_text(F.col("text"), ranks).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(byte_pairs.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, per language."""
+    return collocations.mine_phrases(corpus_table(spark, folder, "documents"))
