@@ -165,3 +165,30 @@ def holdout_accuracy(frame: DataFrame, series: list[str], holdout_days: int = HO
 def forecast_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Per mine series: held-out error of the production forecast against a mean baseline."""
     return holdout_accuracy(cut_lineage(_mine_frame(spark, root)), ["mine_id"])
+
+
+# ------------------------------------------------------------------ intervals
+def forecast_with_bounds(history: DataFrame, days: DataFrame, series: list[str]) -> DataFrame:
+    """``days`` with the prediction of a fit on ``history`` and bounds of the middle 80%."""
+    params = cut_lineage(FC.fit_parameters(history, [REGRESSOR], series))
+    return FC.bounded(FC.score(days, params, [REGRESSOR], series), params, series)
+
+
+def forecast_intervals_by_mine(spark: SparkSession, root: str) -> DataFrame:
+    """Next year's daily production per mine with 80% bounds, and the same for the last 90 known days.
+
+    The latter are predicted from earlier days alone, so their actual figures test the bounds.
+    """
+    series = ["mine_id"]
+    frame = cut_lineage(_mine_frame(spark, root))
+    ends = frame.groupBy(*series).agg(F.max("ds").alias("_last"))
+    marked = frame.join(ends, series).withColumn("_early", F.col("ds") <= F.date_sub("_last", HOLDOUT_DAYS))
+    early = marked.where("_early").drop("_last", "_early")
+    held = marked.where(~F.col("_early") & F.col("y").isNotNull()).select(*series, "ds", "y").join(
+        FC.last_regressor(early, REGRESSOR, series).select(*series, REGRESSOR), series)
+    future = FC.future_calendar(frame, [REGRESSOR], series).withColumn("y", F.lit(None).cast("double"))
+    parts = [forecast_with_bounds(past, days.select(*series, "ds", "y", REGRESSOR), series)
+             .select(*series, F.lit(kind).alias("kind"), F.col("ds").alias("date"), F.col("y").alias("actual"),
+                     F.col("yhat").alias("predicted"), "lower", "upper")
+             for kind, past, days in (("future", frame, future), ("held_out", early, held))]
+    return parts[0].unionByName(parts[1])

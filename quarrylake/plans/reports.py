@@ -13,9 +13,10 @@ from quarrylake.functions.scalar import (
     is_rainy, month_key, same_value, utc_date, wall_clock_text,
 )
 from quarrylake.operators import aggregates as A
+from quarrylake.operators import levels
 from quarrylake.operators.dedup import earliest_per_key, first_and_latest
 from quarrylake.operators.relational import date_gaps
-from quarrylake.plans.models import ACTIVE_STATUS, ModelSet
+from quarrylake.plans.models import ACTIVE_STATUS, ModelSet, daily_equipment_counts
 from quarrylake.schemas import NATURAL_KEYS
 from quarrylake.session import RunContext
 from quarrylake.sources import weather_api
@@ -308,3 +309,15 @@ def equipment_status_time_share(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("active_time_share",
                           F.when(F.col("observed_seconds") > 0,
                                  F.col("active_seconds") / F.col("observed_seconds")))
+
+
+# ------------------------------------------------------------------ lasting changes
+def level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Dates on which a mine's daily tons or a machine's daily fuel moved to a new lasting level."""
+    m = _models(spark, root)
+    tons = m.mine_day_rollup.select(F.lit("mine_tons").alias("series"), F.col("mine_id").cast("string").alias("series_id"),
+                                    "date", F.col("total_tons_extracted").alias("value"))
+    fuel = daily_equipment_counts(m.current_equipment_sensors).select(
+        F.lit("machine_fuel").alias("series"), F.col("equipment_id").alias("series_id"), "date",
+        F.col("raw_avg_fuel").alias("value"))
+    return levels.level_shifts(tons.unionByName(fuel), ["series", "series_id"])

@@ -31,8 +31,8 @@ from quarrylake.plans.refresh import MODEL_LAYOUT, changed_rows, differs, run_fo
 from quarrylake.schemas import NATURAL_KEYS, STAGING_SCHEMAS
 from quarrylake.session import RunContext
 from quarrylake.sources.sinks import PARTITION_COL, in_partitions, partition_expr, partition_values, read_model, \
-    read_stored, replace_key_set, table_exists
-from quarrylake.sources.tables import read_table
+    read_stored, replace_key_set, replace_staging, table_exists
+from quarrylake.sources.tables import read_table, table_path
 
 SOURCES = ("mines", "production_logs", "equipment_sensors", "weather")
 #: Ids per partition of a table keyed by a number.
@@ -164,7 +164,7 @@ class Upkeep:
         """Take the load ``version`` back; list the daily figures that this restates.
 
         Staging is only read, and only for the records of that load: what was staged of them before
-        or after is current again. Whoever stores staging removes the rows once this has ended.
+        or after is current again. :func:`withdraw_load` removes the rows from staging too.
         """
         def changes(work: "_Run") -> dict[str, tuple[DataFrame, DataFrame]]:
             out = {}
@@ -365,3 +365,16 @@ class _Run:
 
     def _none(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], STAGING_SCHEMAS[table])
+
+
+def withdraw_load(spark: SparkSession, staging: str, warehouse: str, version: int, run_id: str | None = None) -> DataFrame:
+    """Take one load out of the stored models, then out of staging; list the restated daily figures.
+
+    Repeat a run that stopped under the same ``run_id``: staging loses the rows only after the models are right.
+    """
+    restated = Upkeep(spark, warehouse).withdraw(staging, version, run_id)
+    for name in SOURCES:
+        rows = read_table(spark, staging, name)
+        if not rows.where(F.col("version") == version).isEmpty():
+            replace_staging(spark, rows.where(F.col("version") != version), table_path(staging, name))
+    return restated
