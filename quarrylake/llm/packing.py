@@ -25,7 +25,7 @@ SENTENCE, ELSEWHERE = 2, 24
 #: Without a sentence's end, a cut is possible after so many tokens.
 STRIDE = 256
 #: Tokens and bytes of text that are worked on at once, and words whose tokens are remembered.
-TOKENS, BYTES, WORDS = 1 << 20, 2 << 20, 400_000
+TOKENS, BYTES, WORDS = 1 << 19, 1 << 20, 400_000
 PIECES = pa.schema([("n", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
                     ("ids", pa.binary())])
@@ -48,22 +48,30 @@ class WordTokens:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.stems: dict[str, list[int]] = {}
         self.ids, self.begin = array("I"), array("q", [0])
 
-    def _stem(self, word: str) -> list[int]:
-        """Ids of a word of letters below U+0130, which need neither composing nor splitting."""
-        found = self.stems.get(word)
+    def _number(self, word: str) -> int:
+        """Place of a word's ids in ``begin``."""
+        found = self.known.get(word)
         if found is None:
-            text = word if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
-            self.stems[word] = found = [t.id for t in self.model.tokenize(text)]
+            self.ids.extend(self._word(word) if word else ())
+            self.known[word] = found = len(self.begin) - 1
+            self.begin.append(len(self.ids))
         return found
 
-    def _word(self, word: str) -> list[int]:
-        stem, end = (word[:-1], word[-1]) if word[-1:] in {".", ",", "!", "?"} else (word, "")
-        if stem.isalpha() and max(stem) < "İ":
-            return self._stem(stem.lower()) + (self._stem(end) if end else [])
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+    def _known(self, word: str) -> array:
+        place = self._number(word)
+        return self.ids[self.begin[place]:self.begin[place + 1]]
+
+    def _word(self, word: str) -> array | list[int]:
+        stem, end = (word[:-1], word[-1]) if word[-1] in {".", ",", "!", "?"} else (word, "")
+        if not stem.isalpha() or max(stem) >= "İ":
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        if (lower := stem.lower()) != word:
+            return self._known(lower) + self._known(end)
+        # letters below U+0130 need neither composing nor splitting
+        text = word if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
+        return [t.id for t in self.model.tokenize(text)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end."""
@@ -71,14 +79,7 @@ class WordTokens:
         flat = words.flatten().dictionary_encode()
         if len(self.known) > WORDS:
             self.clear()
-        known, codes = self.known, np.empty(len(flat.dictionary), np.int64)
-        for i, word in enumerate(flat.dictionary.to_pylist()):
-            k = known.get(word)
-            if k is None:
-                self.ids.extend(self._word(word) if word else [])
-                known[word] = k = len(self.begin) - 1
-                self.begin.append(len(self.ids))
-            codes[i] = k
+        codes = np.fromiter(map(self._number, flat.dictionary.to_pylist()), np.int64, len(flat.dictionary))
         begin, ids = np.array(self.begin), np.array(self.ids, dtype=np.uint32)
         at = codes[flat.indices.to_numpy(zero_copy_only=False)]
         count = begin[at + 1] - begin[at]
@@ -198,6 +199,7 @@ def _packer(file: str, size: int, end_id: int):
                     yield stream.pack(last=False)
         if len(stream.ids):
             yield stream.pack(last=True)
+        pa.default_memory_pool().release_unused()  # other steps follow in this process
     return pack
 
 
