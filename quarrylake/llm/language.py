@@ -7,16 +7,16 @@ the answer, and the lead over the next best says how sure it is. Case is ignored
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Texts are compressed in pieces of so many bytes, so that all of a long text is judged by the
 #: dictionaries and not by its own beginning.
 PIECE = 4096
@@ -24,25 +24,26 @@ PIECE = 4096
 LEVEL = 6
 
 
-def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str = "lang", texts: int = 150,
+def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = 150,
                     dictionary_bytes: int = 1 << 17) -> dict[str, bytes]:
-    """Dictionary of each language, from at most ``texts`` of its labelled texts.
+    """Dictionary of each language, from at most ``texts`` of its distinct labelled texts.
 
-    The sample is those with the smallest hashes of id and text, so it is the same in each run;
+    The sample is those with the smallest hashes, so it depends on nothing but texts and labels;
     each text gives an equal share of ``dictionary_bytes``. Rows without text or label don't
-    count. The driver holds the sample alone.
+    count. The driver holds the dictionaries alone.
     """
-    order = Window.partitionBy("lang").orderBy("h", "text")
-    rows = (labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
-                            F.xxhash64(id_col, text_col).alias("h"))
-            .where(F.col("lang").isNotNull() & (F.length("text") > 0))
-            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
-            .select("lang", "n", F.substring("text", 1, dictionary_bytes).alias("text")).collect())
-    samples: dict[str, list[bytes]] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.n)):
-        samples.setdefault(row.lang, []).append(row.text.lower().encode())
-    return {lang: _joined(own, dictionary_bytes) for lang, own in samples.items()}
+    rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
+                           F.xxhash64(text_col).alias("h")).where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    order = Window.partitionBy("lang").orderBy("h")
+    chosen = rows.select("lang", "h").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
+    sample = rows.join(F.broadcast(chosen.select("lang", "h")), ["lang", "h"]).groupBy("lang", "h").agg(
+        F.min("text").alias("text"))
+
+    def join(own: pd.DataFrame) -> pd.DataFrame:
+        parts = [text.lower().encode() for text in own.sort_values("h")["text"]]
+        return pd.DataFrame({"lang": own["lang"][:1], "content": [_joined(parts, dictionary_bytes)]})
+
+    return dict(map(tuple, sample.groupBy("lang").applyInPandas(join, "lang string, content binary").collect()))
 
 
 def _joined(texts: list[bytes], room: int) -> bytes:
@@ -54,7 +55,7 @@ def _joined(texts: list[bytes], room: int) -> bytes:
     return b"\n".join(parts)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.ZstdCompressor]:
     found = []
     for _, content in dictionaries:
@@ -64,7 +65,6 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.
     return found
 
 
-
 def identify_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """Struct (lang, score) of a text, by the dictionaries of :func:`learn_languages`.
 

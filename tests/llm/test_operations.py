@@ -146,7 +146,9 @@ def test_languages(spark, nothing):
     known = language.learn_languages(docs.where("doc_id < 40"))
     got = docs.where("doc_id >= 40").select("lang", language.identify_language(F.col("text"), known).alias("x")).collect()
     assert all(r["x"]["lang"] == r["lang"] and 0 < r["x"]["score"] <= 1 for r in got)
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string")
+    shifted = docs.where("doc_id < 40").withColumn("doc_id", 7 * F.col("doc_id") + 1)
+    assert language.learn_languages(shifted.union(shifted)) == known
+    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("½ ² Ⅷ 5",)], "text string")
     assert {tuple(r[0]) for r in odd.select(language.identify_language(F.col("text"), known)).collect()} == {("und", 0.0)}
     assert language.learn_languages(nothing) == {}
 
