@@ -227,8 +227,9 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
         .groupBy("lang", _part(F.col("w"), F.col("at"), F.col("size")).alias("phrase")).agg(F.max("f").alias("around"))
     free = loosest.join(within, ["lang", "phrase"], "left").where(
         F.col("around").isNull() | (100 * F.col("around") < inside * F.col("a")))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = free.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score") \
-        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = free.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    for groups in (4096, 64, 1):  # the best of each group first, so that no task orders a whole language
+        best = Window.partitionBy("lang", F.crc32("phrase") % groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r",
                                              "n", "score")
