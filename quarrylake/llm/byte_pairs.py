@@ -11,20 +11,29 @@ from __future__ import annotations
 import base64
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quarrylake.llm.storage import boxed, quoted, unboxed
 
 #: The split pattern of the vocabulary files; tokens never cross its matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode's white space, which Python's ``\s`` exceeds by four control characters.
 BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Bytes of a leaf of the tree, stretches whose ids are remembered, and ids decoded at a time.
-LEAF, WORDS, IDS = 128, 300_000, 4096
+LEAF, WORDS, IDS = 128, 500_000, 4096
+#: Bytes of text that are returned at a time, and more than any rank.
+BYTES, NEVER = 1 << 20, 1 << 40
 
 
 class BytePairs:
@@ -47,6 +56,22 @@ class BytePairs:
 
     def merge(self, text: bytes) -> list[int]:
         """Tokens left when neighbours are joined by lowest rank, the first of equals first."""
+        return self._merge_few(text) if len(text) <= LEAF else self._merge_many(text)
+
+    def _merge_few(self, text: bytes) -> list[int]:
+        get, ends = self.ranks.get, list(range(len(text) + 1))
+        pairs = [get(text[i:i + 2], NEVER) for i in range(len(text) - 1)]
+        while pairs and (least := min(pairs)) < NEVER:
+            i = pairs.index(least)
+            del ends[i + 1], pairs[i]
+            if i:
+                pairs[i - 1] = get(text[ends[i - 1]:ends[i + 1]], NEVER)
+            if i < len(pairs):
+                pairs[i] = get(text[ends[i]:ends[i + 2]], NEVER)
+        return [self.ranks[text[a:b]] for a, b in zip(ends, ends[1:])]
+
+    def _merge_many(self, text: bytes) -> list[int]:
+        """The same with a queue, so that the time is not quadratic."""
         ranks, size = self.ranks, len(text)
         # where the part that begins at a place ends, and where the part before it begins
         end, before = list(range(1, size + 1)), list(range(-1, size))
@@ -89,25 +114,29 @@ class BytePairs:
         half = len(text) // 2
         return self.join(self.tree(text[:half]), self.tree(text[half:]))
 
-    def _stretch(self, text: str) -> bytes:
-        ids = array("I")
-        for match in self.split.findall(text):
-            part = match.encode()
-            rank = self.ranks.get(part)
-            ids.extend(self.tree(part) if rank is None else [rank])
-        return ids.tobytes()
+    def _ids(self, part: str) -> bytes:
+        """Ids of one match of the pattern."""
+        text = part.encode()
+        rank = self.ranks.get(text)
+        return array("I", self.tree(text) if rank is None else (rank,)).tobytes()
+
+    def _remembered(self, text: str, ids: bytes) -> bytes:
+        if len(text) <= LEAF:
+            if len(self.known) >= WORDS:
+                self.known.clear()
+            self.known[text] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers."""
-        known, out = self.known, []
+        known, out = self.known.get, []
         for stretch in self.stretches.findall(text):
-            ids = known.get(stretch)
+            ids = known(stretch)
             if ids is None:
-                ids = self._stretch(stretch)
-                if len(stretch) <= LEAF:
-                    if len(known) >= WORDS:
-                        known.clear()
-                    known[stretch] = ids
+                parts = self.split.findall(stretch)
+                ids = b"".join([known(p) or self._remembered(p, self._ids(p)) for p in parts])
+                if len(parts) > 1:
+                    self._remembered(stretch, ids)
             out.append(ids)
         return b"".join(out)
 
@@ -124,20 +153,38 @@ def _vocabulary(path: str) -> BytePairs:
     return BytePairs.from_file(path)
 
 
-def encode_text(text: Column, ranks: str) -> Column:
-    """Token ids of a text, as little-endian unsigned 32-bit numbers in one binary value.
-
-    ``ranks`` is a vocabulary file that the executors can read: a token in base64 and its rank a
-    line, all single bytes among them. A null or empty text has no ids. Special tokens are plain text.
+def _coder(ranks: str):
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _vocabulary(ranks)
+        for batch in batches:
+            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
+            a = 0
+            while a < len(ends):
+                b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + BYTES)))
+                ids = [own.encode(text.as_py()) for text in batch.column(1)[a:b]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[a:b], pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())],
+                    ["row", "ids", "decoded"])
+                a = b
+    return code
+
+
+def encode_documents(docs: DataFrame, ranks: str, text_col: str = "text") -> DataFrame:
+    """All columns but the text, then its ``ids`` and the bytes to which these ``decoded``.
+
+    Ids are little-endian unsigned 32-bit numbers in one binary value. ``ranks`` is a vocabulary file
+    that the executors can read: a token in base64 and its rank a line, all single bytes among
+    them. A null or empty text has no ids. Special tokens are plain text. Repeated rows are
+    encoded each; an empty table gives no rows. Columns named like a result are replaced.
     """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(_vocabulary(ranks).encode)
-    return encode(F.coalesce(text, F.lit("")))
+    texts = boxed(docs, text=F.coalesce(F.col(quoted(text_col)), F.lit("")))
+    texts = texts.withColumn("row", F.col("row").withField(quoted(text_col), F.lit(None).cast("string")))
+    coded = texts.mapInArrow(_coder(ranks), StructType([texts.schema["row"]]).add("ids", "binary").add("decoded", "binary"))
+    return unboxed(coded, ids=F.col("ids"), decoded=F.col("decoded")).drop(text_col)
 
 
 def decode_ids(ids: Column, ranks: str) -> Column:
-    """Bytes of the text whose ids :func:`encode_text` gave; null ids have none."""
+    """Bytes of the text whose ids :func:`encode_documents` gave; null ids have none."""
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:
         return rows.map(_vocabulary(ranks).decode)

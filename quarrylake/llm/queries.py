@@ -105,11 +105,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number and a digest of its byte-level tokens, and a digest of the text they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
-    docs = corpus_table(spark, folder, "documents").select(
-        "doc_id", byte_pairs.encode_text(F.col("text"), ranks).alias("ids"))
+    docs = byte_pairs.encode_documents(corpus_table(spark, folder, "documents").select("doc_id", "text"), ranks)
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(byte_pairs.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,13 +33,14 @@ def library(ranks):
 def test_tokens_equal_the_library(spark, ranks, library):
     rng = random.Random(4)
     texts = ODD + ["".join(rng.choices("aeinst '.,;-\n\t1é漢\x1f", k=rng.randint(1, 400))) for _ in range(300)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "ids long, text string")
-    coded = docs.select("ids", "text", byte_pairs.encode_text(F.col("text"), ranks).alias("own"))
-    for r in coded.select("text", "own", byte_pairs.decode_ids(F.col("own"), ranks).alias("back")).collect():
-        text = r["text"] or ""
-        assert memoryview(bytes(r["own"])).cast("I").tolist() == library.encode_ordinary(text), repr(text)[:60]
-        assert bytes(r["back"]).decode() == text
-    assert coded.limit(0).count() == 0
+    docs = spark.createDataFrame([(i, t, "clash", "x") for i, t in enumerate(texts)], "doc long, text string, ids string, `a.b` string")
+    coded = byte_pairs.encode_documents(docs, ranks)
+    assert coded.columns == ["doc", "a.b", "ids", "decoded"]
+    for r in coded.withColumn("back", byte_pairs.decode_ids(F.col("ids"), ranks)).collect():
+        text = texts[r["doc"]] or ""
+        assert memoryview(bytes(r["ids"])).cast("I").tolist() == library.encode_ordinary(text), repr(text)[:60]
+        assert bytes(r["decoded"]).decode() == text and r["back"] == r["decoded"]
+    assert byte_pairs.encode_documents(docs.limit(0), ranks).count() == 0
 
 
 def test_tree_equals_merging_at_once(ranks):
@@ -48,7 +49,7 @@ def test_tree_equals_merging_at_once(ranks):
     for letters in (b"a", b"ab", b"aeinst", b" \n", bytes(range(256))):
         for size in (129, 500, 3000):
             text = bytes(rng.choices(letters, k=size))
-            assert coder.tree(text) == coder.merge(text)
+            assert coder.tree(text) == coder._merge_many(text) == coder._merge_few(text)
 
 
 def plain_phrases(docs, longest=3, least=10, top=2000, inside=50):
