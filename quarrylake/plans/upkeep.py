@@ -254,17 +254,17 @@ class _Run:
     # ------------------------------------------------------------------ models
     def compute(self, changes: Mapping[str, tuple[DataFrame, DataFrame]]) -> list[str]:
         """Compute all tables that the changed current rows touch; return their names in the order of writing."""
-        changed = {}
-        for name, (gone, come) in changes.items():
-            changed[name] = self.replace(f"current/{name}", gone, come)
-        days = []
-        if "production_logs" in changed or "mines" in changed:
-            none = self.spark.createDataFrame([], STAGING_SCHEMAS["production_logs"])
-            days.append(self.mine_days(*changed.get("production_logs", (none, none)), "mines" in changed))
-        if "equipment_sensors" in changed:
-            days.append(self.machine_days(*changed["equipment_sensors"]))
-        if "weather" in changed:
-            days.append(self.weather_days(*changed["weather"]))
+        with ThreadPoolExecutor(WRITERS) as pool:
+            changed = dict(zip(changes, pool.map(lambda name: self.replace(f"current/{name}", *changes[name]), changes)))
+            days = []
+            if "production_logs" in changed or "mines" in changed:
+                none = self._none("production_logs")
+                days.append(pool.submit(self.mine_days, *changed.get("production_logs", (none, none)), "mines" in changed))
+            if "equipment_sensors" in changed:
+                days.append(pool.submit(self.machine_days, *changed["equipment_sensors"]))
+            if "weather" in changed:
+                days.append(pool.submit(self.weather_days, *changed["weather"]))
+            days = [found.result() for found in days]
         self.gold(days)
         return list(self.new)
 
