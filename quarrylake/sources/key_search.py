@@ -39,9 +39,9 @@ def minimal_keys(table: DataFrame) -> list[list[str]]:
         for own, distinct in zip(sets, seen):
             if distinct < TOO_FEW * count or any(set(own) <= a for a in agreeing):
                 continue
-            two = rows.groupBy(*own).agg(F.min(F.struct(*columns)).alias("a"), F.max(F.struct(*columns)).alias("b")) \
-                .where(~F.col("a").eqNullSafe(F.col("b")))
-            same = two.select(*[F.col("a")[c].eqNullSafe(F.col("b")[c]).alias(c) for c in rows.columns]).head(1)
+            two = rows.groupBy(*own).agg(F.array(F.min(F.struct(*columns)), F.max(F.struct(*columns))).alias("_two")) \
+                .select("_two").where(~F.col("_two")[0].eqNullSafe(F.col("_two")[1]))
+            same = two.select(*[F.col("_two")[0][c].eqNullSafe(F.col("_two")[1][c]).alias(c) for c in rows.columns]).head(1)
             if same:
                 agreeing.append({c for c in rows.columns if same[0][c]})
             else:
