@@ -14,7 +14,7 @@ The daily run is a list of named, idempotent steps:
    directory (this cuts the lineage the later steps would otherwise recompute);
 4. upsert the silver tables; 5. replace the daily gold table; 6. upsert the
    monthly table; 7. replace the forecast; 8. write the check report;
-9. fail the run when a check has violations.
+9. fail the run when no forecast could be fitted or a check has violations.
 
 Rerunning with the same ``run_ts`` after a stop at any step recomputes or skips
 each step and ends in the state of one clean run.
@@ -41,7 +41,7 @@ from quarrylake.schemas import STAGING_SCHEMAS
 from quarrylake.session import RunContext, cut_lineage, shared_checkpoint_dir
 from quarrylake.sources.sinks import (
     PARTITION_COL, append_staging, finish_write, partition_expr, publish_view, read_model, replace_key_set,
-    replace_table, upsert_by_key,
+    replace_table, table_exists, upsert_by_key,
 )
 from quarrylake.sources.tables import table_path
 
@@ -98,6 +98,8 @@ class DailyRefresh:
     loads: list[Load] = field(default_factory=list)
     appended: dict[str, int] = field(default_factory=dict)
     scratch: str | None = None
+    #: Why the run could not renew the forecast.
+    forecast_fault: str | None = None
 
     def _scratch(self) -> str:
         # A fresh folder per job object; a rerun recomputes the silver results into its own.
@@ -153,9 +155,17 @@ class DailyRefresh:
                     "monthly_rainy_metrics", "upsert")
 
     def publish_forecast(self) -> None:
+        """Replace the forecast; where none can be fitted, keep the last one and note why."""
         gold = read_published(self.spark, self.warehouse, "daily_production_metrics")
         frame = cut_lineage(forecasting.daily_training_frame(gold))
-        params = FC.fit_parameters(frame, [forecasting.REGRESSOR])
+        params = cut_lineage(FC.fit_parameters(frame, [forecasting.REGRESSOR]))
+        fit = params.select("status", "message").first()  # one series, so one row at most
+        status, message = fit or (FC.STATUS_TOO_SHORT, None)
+        self.forecast_fault = None
+        if status not in (FC.STATUS_OK, FC.STATUS_NOT_CONVERGED):
+            self.forecast_fault = f"{status}: {message}" if message else status
+            if table_exists(self.spark, f"{self.warehouse.rstrip('/')}/production_forecast"):
+                return
         out = forecasting.publish_forecast(frame, params, [], "total_production_daily")
         write_model(self.spark, out, self.warehouse, "production_forecast", "replace")
 
@@ -186,11 +196,17 @@ class DailyRefresh:
         ]
 
     def execute(self, fail_on_violations: bool = True) -> DataFrame:
-        """Run every step; the report is written before a failing check raises."""
+        """Run every step; the report is written before a failing check or forecast raises."""
         for _, step in self.steps():
             step()
         if fail_on_violations:
-            self.fail_on_violations()
+            fault = FC.ForecastFailed(f"forecast not renewed: {self.forecast_fault}") if self.forecast_fault else None
+            try:
+                self.fail_on_violations()
+            except Q.DataCheckFailed as failed:
+                raise failed from fault
+            if fault:
+                raise fault
         return self.report()
 
 

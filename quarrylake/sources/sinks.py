@@ -7,8 +7,10 @@ partition overwrite. Failures raise; nothing is swallowed.
 
 A stored table has one writer at a time. New content is first written in full to the
 shared checkpoint folder and noted beside the table; only then are the table's files
-replaced. A write that stopped while replacing them is completed from that copy before
-the table's next write (:func:`finish_write`), so no stored row is lost.
+replaced. Until they are, readers take the new content from that copy, and the table's next
+write completes a replacement that stopped halfway (:func:`finish_write`). So a read that
+starts at any moment finds the old or the new table whole. One that was already running when
+its files were replaced fails and can be repeated.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -48,7 +50,7 @@ def _schema_of(spark: SparkSession, path: str) -> T.StructType | None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    if _schema_of(spark, path) is not None:
+    if _schema_of(spark, path) is not None or pending_writes(spark, path):
         return True
     try:
         spark.read.parquet(path).schema
@@ -59,6 +61,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """A stored table with its partition column, empty tables included."""
+    for write in pending_writes(spark, path):
+        return _with_pending(spark, path, write)
     schema = _schema_of(spark, path)
     if schema is None:
         return spark.read.parquet(path)
@@ -170,17 +174,33 @@ def _note_pending(spark: SparkSession, path: str, writes: list[tuple]) -> None:
         .write.mode("overwrite").parquet(_pending(path))
 
 
+def pending_writes(spark: SparkSession, path: str) -> list[Row]:
+    """The table's last write, if its files aren't all replaced yet."""
+    try:
+        return spark.read.schema(PENDING_WRITE).parquet(_pending(path)).collect()
+    except AnalysisException:  # nothing was ever written here
+        return []
+
+
+def _with_pending(spark: SparkSession, path: str, write: Row) -> DataFrame:
+    """The table as it is once ``write`` has replaced its files; only files that it leaves alone are read."""
+    schema = T.StructType.fromJson(json.loads(write["schema"]))
+    new = spark.read.schema(schema).parquet(write["copy"])
+    if write["emptied"] is None:
+        return new
+    emptied = [folder.partition("=")[2] for folder in write["emptied"]]
+    replaced = partition_values(new) + [None if v == NO_PARTITION else int(v) for v in emptied]
+    kept = spark.read.schema(schema).parquet(path).where(~F.coalesce(in_partitions(replaced), F.lit(False)))
+    return kept.unionByName(new)
+
+
 def finish_write(spark: SparkSession, path: str) -> None:
     """Complete the table's last write if it stopped while replacing files.
 
     Only the table's writer may call this. Repeating a write that had replaced all or some of
     its files gives the same table.
     """
-    try:
-        writes = spark.read.schema(PENDING_WRITE).parquet(_pending(path)).collect()
-    except AnalysisException:  # nothing was ever written here
-        return
-    for write in writes:
+    for write in pending_writes(spark, path):
         _replace_files(spark, path, write["copy"], T.StructType.fromJson(json.loads(write["schema"])),
                        write["keys"], write["emptied"])
         _note_pending(spark, path, [])

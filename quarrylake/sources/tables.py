@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarrylake.schemas import STAGING_SCHEMAS
+from quarrylake.sources.sinks import pending_writes
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,6 +25,13 @@ def table_path(root: str, name: str) -> str:
     return plain if os.path.exists(plain) and not os.path.exists(with_suffix) else with_suffix
 
 
+def read_settled(spark: SparkSession, path: str) -> DataFrame:
+    """An unpartitioned table; while its files are being replaced, its new content."""
+    for write in pending_writes(spark, path):
+        path = write["copy"]
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Scan a named table, whole or by column.
@@ -33,7 +41,7 @@ def read_table(spark: SparkSession, root: str, name: str,
     """
     path = table_path(root, name)
     schema = STAGING_SCHEMAS.get(name)
-    df = spark.read.parquet(path)
+    df = read_settled(spark, path)
     if schema is not None:
         missing = [f.name for f in schema.fields if f.name not in df.columns]
         if missing:

@@ -139,3 +139,38 @@ def test_emptied_and_undated_partitions(spark):
     sinks.replace_key_set(spark, path, keys, part, gone, day_rows(spark, []))
     assert stored_days(spark, path) == [(None, 4, 4.0), (feb, 2, 2.0)]
     assert untouched <= set(read_stored(spark, path).inputFiles())
+
+
+def stopped_replacement(monkeypatch, lost):
+    """Make the next replacement lose the files that ``lost`` names before it stops."""
+    def replace(spark, path, copy, schema, keys, emptied):
+        for folder in lost:
+            columns = [f for f in schema.fields if not folder or f.name != sinks.PARTITION_COL]
+            spark.createDataFrame([], type(schema)(columns)).write.mode("overwrite").parquet(os.path.join(path, folder))
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(sinks, "_replace_files", replace)
+
+
+def test_staging_is_readable_while_replaced(spark, monkeypatch):
+    root, day = scratch(), dt.date(2024, 1, 1)
+    path = tables.table_path(root, "production_logs")
+    spark.createDataFrame([log(1, day, 5), log(1, day, 6, 8)], PRODUCTION_LOGS).write.parquet(path)
+    stopped_replacement(monkeypatch, [""])
+    with pytest.raises(RuntimeError, match="stopped"):
+        sinks.replace_staging(spark, spark.createDataFrame([log(1, day, 6, 8)], PRODUCTION_LOGS), path)
+    assert [r["version"] for r in tables.read_table(spark, root, "production_logs").collect()] == [8]
+
+
+def test_model_is_readable_while_some_months_are_replaced(spark, monkeypatch):
+    path, months = os.path.join(scratch(), "model"), [dt.date(2024, m, 1) for m in (1, 2, 3)]
+    rows = lambda days: spark.createDataFrame([(d, t) for d, t in days], "date date, tons int")
+    sinks.replace_table(spark, rows([(d, 1) for d in months]), path, ["date"], "date", "date")
+    stopped_replacement(monkeypatch, ["part=202402"])
+    with pytest.raises(RuntimeError, match="stopped"):
+        sinks.upsert_by_key(spark, rows([(months[1], 2)]), path, ["date"], "date", "date")
+    read = lambda: sorted(tuple(r) for r in sinks.read_model(spark, path).select("date", "tons").collect())
+    want = [(months[0], 1), (months[1], 2), (months[2], 1)]
+    assert read() == want
+    monkeypatch.undo()
+    sinks.finish_write(spark, path)
+    assert read() == want
