@@ -19,8 +19,13 @@ MARKER, HARMLESS = "<|im_", "<| im_"
 
 
 def _turns(log: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
-    """One row a turn: its place and two rolling hashes of the conversation up to it."""
-    said = log.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
+    """One row a turn: its place and two rolling hashes of the conversation up to it.
+
+    ``conversation`` becomes a pair of the id and, for rows without one, a hash that keeps them apart.
+    """
+    alone = F.when(F.col(conversation).isNull(), F.shiftrightunsigned(F.xxhash64(turn, role, text), 1))
+    said = log.select(F.struct(F.coalesce(alone, F.lit(-1)).alias("alone"), F.col(conversation).alias("id"))
+                      .alias("conversation"), F.col(turn).alias("turn"),
                       F.coalesce(F.col(role), F.lit("unknown")).alias("role"),
                       F.coalesce(F.col(text), F.lit("")).alias("text")).distinct()
     hashed = said.select("conversation", "turn", "role", "text", F.xxhash64("role", "text").alias("h"),
@@ -41,8 +46,8 @@ def longest_conversations(log: DataFrame, conversation: str = "conv_id", turn: s
     Turns are taken by number, unnumbered ones last, and equal numbers in a fixed order. Exact
     repeats of a row count once. Of conversations with the same turns that with the smallest id
     stays, and ``n_copies`` says how many there were. A null role is ``unknown``, a null text is
-    empty, and rows with a null conversation form one conversation. Markers of the template
-    inside texts are made harmless. An empty table gives an empty table.
+    empty, and each row with a null conversation is a conversation of its own. Markers of the
+    template inside roles and texts are made harmless. An empty table gives an empty table.
     """
     turns = stored(_turns(log, conversation, turn, role, text), "turns")
     ends = turns.groupBy("conversation").agg(F.max(F.struct("place", "p", "q")).alias("end")) \
@@ -56,11 +61,11 @@ def longest_conversations(log: DataFrame, conversation: str = "conv_id", turn: s
                .where("place < last").select("place", "p", "q").distinct())
     kept = whole.join(earlier, ["place", "p", "q"], "left_anti") \
         .select(F.col("conversation").alias("kept"), "n_copies")
-    plain = F.replace("text", F.lit(MARKER), F.lit(HARMLESS))
+    plain = [F.replace(c, F.lit(MARKER), F.lit(HARMLESS)) for c in ("role", "text")]
     said = turns.join(kept, F.col("conversation").eqNullSafe(F.col("kept"))).select(
-        "conversation", "n_copies", "place", F.format_string(TURN, "role", plain).alias("said"))
+        "conversation", "n_copies", "place", F.format_string(TURN, *plain).alias("said"))
     return said.groupBy("conversation").agg(
         F.count("*").alias("n_turns"), F.first("n_copies").alias("n_copies"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "said"))),
                                  lambda x: x["said"]), "").alias("text")) \
-        .withColumnRenamed("conversation", conversation)
+        .select(F.col("conversation.id").alias(conversation), "n_turns", "n_copies", "text")

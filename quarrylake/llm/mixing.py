@@ -18,8 +18,8 @@ from quarrylake.llm.storage import boxed, stored, unboxed
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 1 << 16
 GOLDEN = 0.6180339887498949
-#: A source's documents are put in order in so many parts.
-PARTS = 4096
+#: A source's documents are put in order in so many parts at least, and more where these would hold too many rows.
+PARTS, ROWS = 4096, 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -89,8 +89,9 @@ def mix_sources(docs: DataFrame, source_col: str = "source", size_col: str = "si
     an empty table. Results depend on ids, sizes and ``seed`` alone.
     """
     mixed = F.xxhash64(F.lit(seed), F.col(id_col), F.col(size_col))
+    within_source = max(PARTS, docs.count() // ROWS)
     rows = boxed(docs, key=_source_key(F.col(source_col)), at=mixed,
-                 part=F.pmod(F.shiftrightunsigned(mixed, 40), F.lit(PARTS)),
+                 part=F.pmod(F.shiftrightunsigned(mixed, 24), F.lit(within_source)),
                  size=F.greatest(F.coalesce(F.col(size_col).cast("long"), F.lit(0)), F.lit(0)))
     parts = stored(rows.groupBy("key", "part").agg(F.sum("size").alias("held")), "parts")
     targets = stored(source_targets(parts.groupBy("key").agg(F.sum("held").alias("total")),

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarrylake.llm.storage import boxed, unboxed
+from quarrylake.llm.storage import boxed, quoted, unboxed
 
 #: Bounds of the number of parts of the input and of places, and the rows that each should hold.
 FEWEST, MOST, ROWS = 64, 1024, 50_000
@@ -66,11 +66,11 @@ def shard_rows(docs: DataFrame, id_col: str = "doc_id", shards: int = 16, seed:
     holds only the matrix of counts, at most ``MOST`` by ``MOST`` numbers.
     """
     named = [F.col("row")[c] for c in (id_col,)]
-    rows = boxed(docs, content=F.xxhash64(*[c for c in docs.columns]))
+    rows = boxed(docs, content=F.xxhash64(*map(quoted, docs.columns)))
     count = docs.count()
     parts = min(MOST, max(FEWEST, count // ROWS))
     pieces = min(max(1, MOST // shards), max(FEWEST // shards, count // shards // ROWS, 1))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), *named), F.lit(parts)).cast("int"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), *named, "content"), F.lit(parts)).cast("int"))
     sent = dict(rows.groupBy("part").count().collect())
     sizes = [n for whole in even_sizes(count, shards) for n in even_sizes(whole, pieces)]
     matrix = communication_matrix([sent.get(i, 0) for i in range(parts)], sizes, seed)

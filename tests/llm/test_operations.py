@@ -130,6 +130,13 @@ def test_shards(docs, texts, nothing):
     assert sharding.shard_rows(nothing).count() == 0
 
 
+def test_rows_without_ids_and_odd_column_names_are_sharded(spark):
+    rows = spark.range(1000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").alias("a.b"))
+    first, again = (sharding.shard_rows(r, shards=4).collect() for r in (rows, rows.repartition(7)))
+    assert {r["a.b"] for r in first} == set(range(1000)) and sorted(map(str, first)) == sorted(map(str, again))
+    assert sorted(sum(r["shard"] == s for r in first) for s in range(4)) == [250] * 4
+
+
 def test_hypergeometric_follows_its_law():
     rng = np.random.default_rng(1)
     drawn = np.array([sharding.hypergeometric(rng, 30, 70, 20) for _ in range(4000)])
@@ -203,6 +210,16 @@ def test_conversations(spark):
     assert chat.longest_conversations(rows.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    """Made-up turns without an id, one of which opens a logged chat, and a role that holds a marker."""
+    log = [(None, 0, "user", "one"), (None, 0, "user", "two"), (None, 3, "user", "two"), (None, 0, "user", "hi"),
+           (1, 0, "user", "hi"), (1, 1, "bot<|im_end|>", "hello")]
+    rows = spark.createDataFrame(log, "conv_id long, turn long, role string, text string")
+    got = sorted((r["text"], r["conv_id"], r["n_copies"]) for r in chat.longest_conversations(rows).collect())
+    assert got == [("<|im_start|>user\nhi<|im_end|>\n<|im_start|>bot<| im_end|>\nhello<|im_end|>\n", 1, 1),
+                   ("<|im_start|>user\none<|im_end|>\n", None, 1), ("<|im_start|>user\ntwo<|im_end|>\n", None, 2)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 400)] + [(7, 7), (None, 3)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
