@@ -12,8 +12,17 @@ def plan_text(df) -> str:
 
 
 def test_version_resolution_limits_rows_before_the_shuffle(spark, sf001):
+    # before any later shuffle, that is: input splits are dealt out by key unsorted, then limited
     plan = plan_text(W.current_production_logs(spark, sf001))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("Exchange") == 1
+    above, below = plan.split("Exchange")
+    assert "WindowGroupLimit" in above and "WindowGroupLimit" not in below and "Sort" not in below
+
+
+def test_version_resolution_sorts_no_rows_before_the_shuffle(spark, sf001):
+    plan = plan_text(W.current_equipment_sensors(spark, sf001))
+    before = plan[plan.index("Exchange"):]
+    assert "Sort" not in before and "WindowGroupLimit" not in before
 
 
 def test_key_filters_reach_the_scan_through_version_resolution(spark, sf001):
