@@ -174,3 +174,16 @@ def test_model_is_readable_while_some_months_are_replaced(spark, monkeypatch):
     monkeypatch.undo()
     sinks.finish_write(spark, path)
     assert read() == want
+
+
+def test_merged_batch_is_resolved_once(spark, monkeypatch):
+    calls, resolve = [], maintain.latest_per_key
+    monkeypatch.setattr(maintain, "latest_per_key", lambda *args: calls.append(args) or resolve(*args))
+    table = maintain.KeyedTable(spark, tempfile.mkdtemp(prefix="quarrylake-merge-", dir="/tmp") + "/t", ["k"],
+                                F.col("k") % 2)
+    rows = "k long, v string, ingested_at timestamp, version long"
+    t = dt.datetime(2024, 1, 1)
+    table.merge_latest(spark.createDataFrame([(1, "a", t, 1), (1, "b", t, 2), (2, "c", t, 1)], rows), "first")
+    table.merge_latest(spark.createDataFrame([(1, "late", t, 1), (2, "d", t, 3), (2, "e", t, 2)], rows), "second")
+    assert sorted((r["k"], r["v"]) for r in table.read().collect()) == [(1, "b"), (2, "d")]
+    assert len(calls) == 2
