@@ -152,14 +152,18 @@ def duplicate_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
 
     ``min`` and ``max`` of (status, fuel) are equal exactly when all copies
     agree (NULL equal to NULL, NaN equal to NaN), so one pass over the table
-    answers copies, versions and disagreement.
+    answers copies, versions and disagreement. Rows are dealt out by key once; the counts per
+    version and then per key need no other shuffle.
     """
     sensors = _models(spark, root).staging("equipment_sensors")
     pair = F.struct("status", "fuel_consumption")
-    agg = (sensors.groupBy("timestamp", "equipment_id")
-                  .agg(F.count(F.lit(1)).alias("copies"),
-                       F.count_distinct("version").alias("versions"),
-                       F.min(pair).alias("_lo"), F.max(pair).alias("_hi")))
+    key = ["timestamp", "equipment_id"]
+    agg = (sensors.select(*key, "version", pair.alias("_pair")).repartition(*key)
+                  .groupBy(*key, "version")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.min("_pair").alias("_lo"), F.max("_pair").alias("_hi"))
+                  .groupBy(*key)
+                  .agg(F.sum("_n").alias("copies"), F.count("version").alias("versions"),
+                       F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
     return (agg.where(F.col("copies") > 1)
                .select("timestamp", "equipment_id", "copies",
                        F.col("versions").cast("bigint"),

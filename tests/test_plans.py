@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quarrylake.plans import warehouse_queries as W
+from quarrylake.plans import reports, warehouse_queries as W
 
 
 def plan_text(df) -> str:
@@ -50,3 +50,7 @@ def test_daily_rollup_aggregates_partially_before_its_exchange(spark, sf001):
 def test_gold_uses_one_exchange_per_rollup_and_no_cartesian_product(spark, sf001):
     plan = plan_text(W.daily_production_metrics(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_repeated_readings_are_dealt_out_once(spark, sf001):
+    assert plan_text(reports.duplicate_sensor_readings(spark, sf001)).count("Exchange") == 1
