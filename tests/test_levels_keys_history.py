@@ -16,7 +16,7 @@ from quarrylake.operators.levels import best_cuts
 from quarrylake.plans import usage
 from quarrylake.plans.forecasting import REGRESSOR, forecast_with_bounds
 from quarrylake.plans.refresh import run_folder
-from quarrylake.sources.key_search import minimal_keys
+from quarrylake.sources.key_search import agreeing_rows, minimal_keys
 from quarrylake.sources.lookup_layout import files_to_open, write_for_lookups
 from quarrylake.sources.sinks import read_model
 from quarrylake.sources.snapshots import record_snapshot
@@ -60,6 +60,12 @@ def test_keys_equal_trying_all(spark):
     assert minimal_keys(table.limit(1)) == minimal_keys(table.limit(0)) == []
 
 
+def test_proof_of_a_key_compares_several_agreeing_rows(spark):
+    rows = spark.createDataFrame([(1, "x", None), (1, "x", 2.0), (2, "x", 3.0), (2, "y", 3.0), (3, "z", 4.0)], "a int, b string, c double")
+    assert sorted(map(sorted, agreeing_rows(rows, ["a"]))) == [["a", "b"], ["a", "c"]]
+    assert agreeing_rows(rows, ["b", "c"]) == []
+
+
 def test_history_of_snapshots(spark):
     """A made-up log that changes, vanishes, and returns."""
     path, day = f"{run_folder(spark, 'test-history')}/logs", lambda m: dt.date(2024, m, 1)
