@@ -65,8 +65,12 @@ def files_to_open(table: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def sensor_lookup_layout(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store the current readings for lookups, and report how many files each day and machine needs."""
-    path = f"{warehouse or run_folder(spark, 'lookups')}/sensor_lookups"
-    readings = ModelSet(spark, root, RunContext.at()).current_equipment_sensors
+    folder = run_folder(spark, "lookups")
+    path = f"{warehouse or folder}/sensor_lookups"
+    # the layout reads the readings several times: which of them are current is settled once
+    current = ModelSet(spark, root, RunContext.at()).current_equipment_sensors
+    current.write.parquet(f"{folder}/current")
+    readings = spark.read.schema(current.schema).parquet(f"{folder}/current")
     write_for_lookups(readings, path, ("timestamp", "equipment_id"))
     stored = spark.read.parquet(path).withColumn("day", F.substring("timestamp", 1, 10))
     return files_to_open(stored, {"day": "day", "machine": "equipment_id"})

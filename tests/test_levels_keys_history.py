@@ -16,6 +16,7 @@ from quarrylake.operators.levels import best_cuts
 from quarrylake.plans import usage
 from quarrylake.plans.forecasting import REGRESSOR, forecast_with_bounds
 from quarrylake.plans.refresh import run_folder
+from quarrylake.sources import lookup_layout
 from quarrylake.sources.key_search import agreeing_rows, minimal_keys
 from quarrylake.sources.lookup_layout import files_to_open, write_for_lookups
 from quarrylake.sources.sinks import read_model
@@ -117,6 +118,19 @@ def test_lookups_open_few_files(spark, readings):
         assert sum(own) / len(own) <= len(spans) / 4
 
 
+def test_layout_reads_stored_current_readings(spark, sf001, monkeypatch):
+    """The layout reads its rows several times, so their current versions must be chosen before."""
+    plans, write = [], lookup_layout.write_for_lookups
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *rest)
+
+    monkeypatch.setattr(lookup_layout, "write_for_lookups", noted)
+    report = lookup_layout.sensor_lookup_layout(spark, sf001)
+    assert len(plans) == 1 and "Exchange" not in plans[0] and report.count() > 0
+
+
 def test_bounds_hold_most_later_days(spark):
     rng, start = np.random.default_rng(5), dt.date(2022, 1, 1)
     rows = [(mine, start + dt.timedelta(d), float(100 + 0.05 * d + 4 * (d % 7 == 0) + rng.normal() * 5), float(rng.random()))
