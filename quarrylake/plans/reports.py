@@ -321,7 +321,7 @@ def level_shifts(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
     tons = m.mine_day_rollup.select(F.lit("mine_tons").alias("series"), F.col("mine_id").cast("string").alias("series_id"),
                                     "date", F.col("total_tons_extracted").alias("value"))
-    fuel = daily_equipment_counts(m.current_equipment_sensors).select(
+    fuel = daily_equipment_counts(m.current_dated_sensors).select(
         F.lit("machine_fuel").alias("series"), F.col("equipment_id").alias("series_id"), "date",
         F.col("raw_avg_fuel").alias("value"))
     return levels.level_shifts(tons.unionByName(fuel), ["series", "series_id"])

@@ -54,3 +54,8 @@ def test_gold_uses_one_exchange_per_rollup_and_no_cartesian_product(spark, sf001
 
 def test_repeated_readings_are_dealt_out_once(spark, sf001):
     assert plan_text(reports.duplicate_sensor_readings(spark, sf001)).count("Exchange") == 1
+
+
+def test_machine_days_deal_readings_out_once(spark, sf001):
+    # a second exchange moves one row per machine-day, to fill fuel forward
+    assert plan_text(W.daily_equipment(spark, sf001)).count("Exchange") == 2
