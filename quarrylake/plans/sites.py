@@ -114,19 +114,21 @@ def fuel_burned(cur_sensors: DataFrame) -> DataFrame:
     """
     readings = cur_sensors.select("equipment_id", sensor_day().alias("date"), nan_to_null("fuel_consumption").alias("rate"),
                                   F.col("timestamp").try_cast("timestamp_ntz").alias("at"))
-    instants = readings.where(F.col("date").isNotNull() & F.col("at").isNotNull()) \
-        .groupBy("equipment_id", "date", "at").agg(F.avg("rate").alias("rate"))
-    following = F.lead("at").over(Window.partitionBy("equipment_id", "date").orderBy("at"))
-    until = F.coalesce(following, F.date_add("date", 1).cast("timestamp_ntz"))
+    day = Window.partitionBy("equipment_id", "date").orderBy("at")
+    mean, following = F.avg("rate").over(day.rangeBetween(Window.currentRow, Window.currentRow)), F.lead("at").over(day)
+    timed = readings.where(F.col("date").isNotNull() & F.col("at").isNotNull()) \
+        .select("equipment_id", "date", "at", mean.alias("rate"), following.alias("following"))
+    until = F.coalesce("following", F.date_add("date", 1).cast("timestamp_ntz"))
     hours = F.timestamp_diff("MICROSECOND", F.col("at"), until) / MICROS_PER_HOUR
-    return instants.withColumn("litres", F.col("rate") * hours) \
-        .groupBy("equipment_id", "date").agg(F.sum("litres").alias("litres"))
+    # of one instant's readings only the last is followed by another instant
+    return timed.where(F.col("following").isNull() | (F.col("following") > F.col("at"))) \
+        .withColumn("litres", F.col("rate") * hours).groupBy("equipment_id", "date").agg(F.sum("litres").alias("litres"))
 
 
 def fuel_per_ton_by_mine(spark: SparkSession, root: str) -> DataFrame:
     """Per mine and month: litres burned by the machines there, tons mined, and their ratio."""
     m = ModelSet(spark, root, RunContext.at())
-    burned = at_their_site(fuel_burned(m.current_equipment_sensors), assignment_periods(m.staging("equipment_assignments"))) \
+    burned = at_their_site(fuel_burned(m.current_dated_sensors), assignment_periods(m.staging("equipment_assignments"))) \
         .groupBy("mine_id", month_key("date").alias("month")).agg(F.sum("litres").alias("litres"))
     mined = monthly_mine_production(spark, root).select("mine_id", "month", "total_tons")
     return burned.join(mined, ["mine_id", "month"], "full").select(

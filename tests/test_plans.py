@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quarrylake.plans import reports, warehouse_queries as W
+from quarrylake.plans import reports, sites, warehouse_queries as W
+from quarrylake.plans.models import ModelSet
 
 
 def plan_text(df) -> str:
@@ -59,3 +60,8 @@ def test_repeated_readings_are_dealt_out_once(spark, sf001):
 def test_machine_days_deal_readings_out_once(spark, sf001):
     # a second exchange moves one row per machine-day, to fill fuel forward
     assert plan_text(W.daily_equipment(spark, sf001)).count("Exchange") == 2
+
+
+def test_fuel_burned_deals_readings_out_once(spark, sf001):
+    readings = ModelSet(spark, sf001).current_dated_sensors
+    assert plan_text(sites.fuel_burned(readings)).count("Exchange") == 1

@@ -7,6 +7,7 @@ import pytest
 
 from quarrylake.operators.nearest import angle, fill_from_nearest, nearest
 from quarrylake.operators.regression import linear_effects, solve
+from quarrylake.plans.sites import fuel_burned
 
 DRIVERS = ["a", "b", "c"]
 
@@ -61,3 +62,12 @@ def test_series_without_a_unique_fit_keep_their_rows(spark):
     assert all(got[1, d][0] == 4 and got[1, d][2] is None and got[1, d][3] == pytest.approx(1) for d in DRIVERS)
     assert all(got[m, d] == (n, None, None, None) for m, n in ((2, 9), (3, 9), (5, 0)) for d in DRIVERS)
     assert all(got[4, d] == (9, 0.0, 0.0, None) for d in DRIVERS)
+
+
+def test_readings_of_one_instant_burn_at_their_mean_rate(spark):
+    # made-up readings: two of 06:00, one written in another form of the same instant
+    rows = [("2024-01-01 00:00:00", "a", 10.0), ("2024-01-01 06:00:00", "a", 20.0), ("2024-01-01 06:00:00.000", "a", 40.0),
+            ("2024-01-01 18:00:00", "a", None), ("2024-01-02 12:00:00", "a", float("nan")), ("2024-01-01 12:00:00", "b", 5.0)]
+    readings = spark.createDataFrame(rows, "timestamp string, equipment_id string, fuel_consumption double")
+    got = {(r.equipment_id, r.date.day): r.litres for r in fuel_burned(readings).collect()}
+    assert got == {("a", 1): 10.0 * 6 + 30.0 * 12, ("a", 2): None, ("b", 1): 60.0}
