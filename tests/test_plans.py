@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from quarrylake.plans import reports, sites, warehouse_queries as W
@@ -65,3 +67,8 @@ def test_machine_days_deal_readings_out_once(spark, sf001):
 def test_fuel_burned_deals_readings_out_once(spark, sf001):
     readings = ModelSet(spark, sf001).current_dated_sensors
     assert plan_text(sites.fuel_burned(readings)).count("Exchange") == 1
+
+
+def test_gold_groups_readings_where_they_were_dealt_out(spark, sf001):
+    plan = plan_text(W.daily_production_metrics(spark, sf001))
+    assert not re.search(r"Exchange hashpartitioning\(date#\d+, equipment_id#", plan)
