@@ -6,7 +6,9 @@ Monthly rollups, gap runs, load audits and revision audits. Each function takes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarrylake.functions.scalar import (
@@ -220,10 +222,13 @@ def staging_load_audit(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for table in ("mines", "production_logs", "equipment_sensors", "weather"):
         keys = NATURAL_KEYS[table]
-        df = m.staging(table).select(*keys, "version", "ingested_at")
+        # sorting the records of a load takes less memory than a hash table of them
+        repeats = Window.partitionBy("version", *keys).orderBy("ingested_at")
+        known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+        df = m.staging(table).select("version", "ingested_at", ((F.row_number().over(repeats) == 1) & known).alias("is_first"))
         parts.append(df.groupBy("version")
                        .agg(F.count(F.lit(1)).alias("rows"),
-                            F.count_distinct(*keys).alias("distinct_keys"),
+                            F.count_if("is_first").alias("distinct_keys"),
                             F.min("ingested_at").alias("first_ingested_at"))
                        .select(F.lit(table).alias("table_name"), "version", "rows",
                                "distinct_keys", "first_ingested_at"))

@@ -69,6 +69,11 @@ def test_fuel_burned_deals_readings_out_once(spark, sf001):
     assert plan_text(sites.fuel_burned(readings)).count("Exchange") == 1
 
 
+def test_load_audit_keeps_no_hash_table_of_records(spark, sf001):
+    grouped = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan_text(reports.staging_load_audit(spark, sf001)))
+    assert grouped and all(keys.startswith("version#") and "," not in keys for keys in grouped)
+
+
 def test_gold_groups_readings_where_they_were_dealt_out(spark, sf001):
     plan = plan_text(W.daily_production_metrics(spark, sf001))
     assert not re.search(r"Exchange hashpartitioning\(date#\d+, equipment_id#", plan)
