@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarrylake.plans.refresh import run_folder
-from quarrylake.sources.sinks import PARTITION_COL, finish_write, in_partitions, read_stored, replace_key_set, \
+from quarrylake.sources.sinks import PARTITION_COL, finish_write, in_partitions, read_stored, replace_partitions, \
     table_exists
 
 #: Partition of rows that the last snapshot still held; others lie in the month in which they ended.
@@ -25,22 +24,24 @@ def record_snapshot(spark: SparkSession, path: str, snapshot: DataFrame, day: dt
     """
     finish_write(spark, path)
     values = [c for c in snapshot.columns if c not in keys]
-    new = snapshot.select(*keys, F.struct(*values).alias("new"))
-    if table_exists(spark, path):
-        open_ = read_stored(spark, path).where(in_partitions([OPEN]))
-        old = open_.select(*keys, "valid_from", F.struct(*values).alias("old"))
+    new, month = snapshot.select(*keys, F.struct(*values).alias("new")), day.year * 100 + day.month
+    if stored := table_exists(spark, path):
+        history = read_stored(spark, path)
+        old = history.where(in_partitions([OPEN])).select(*keys, "valid_from", F.struct(*values).alias("old"))
     else:
         old = new.limit(0).select(*keys, F.lit(None).cast("date").alias("valid_from"), F.col("new").alias("old"))
-    differing = old.join(new, keys, "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
-    begun, never = F.lit(day).cast("date"), F.lit(None)
-    ended = differing.where(F.col("old").isNotNull()).select(
-        *keys, "valid_from", begun.alias("valid_to"),
-        F.when(F.col("new").isNull(), "deleted").otherwise("changed").alias("end_reason"), "old.*")
-    opened = differing.where(F.col("new").isNotNull()).select(
-        *keys, begun.alias("valid_from"), never.cast("date").alias("valid_to"), never.cast("string").alias("end_reason"), "new.*")
-    changes = f"{run_folder(spark, 'snapshot')}/changes"
-    ended.unionByName(opened).write.parquet(changes)
-    rows = spark.read.parquet(changes)
+    held, begun = F.col("old").eqNullSafe(F.col("new")), F.lit(day).cast("date")
+    row = lambda since, until, reason, what: F.struct(
+        since.alias("valid_from"), until.cast("date").alias("valid_to"), reason.cast("string").alias("end_reason"),
+        what.alias("values"))
+    ended = F.when(F.col("old").isNotNull() & ~held, row(
+        F.col("valid_from"), begun, F.when(F.col("new").isNull(), "deleted").otherwise("changed"), F.col("old")))
+    open_ = F.when(F.col("new").isNotNull(), row(
+        F.when(held, F.col("valid_from")).otherwise(begun), F.lit(None), F.lit(None),
+        F.when(held, F.col("old")).otherwise(F.col("new"))))
+    rows = old.join(new, keys, "full_outer").select(*keys, F.explode(F.array(ended, open_)).alias("row")) \
+        .where(F.col("row").isNotNull()).select(*keys, "row.valid_from", "row.valid_to", "row.end_reason", "row.values.*")
+    if stored:  # rows that ended earlier in this month share its partition
+        rows = rows.unionByName(history.where(in_partitions([month])).drop(PARTITION_COL))
     part = F.coalesce(F.year("valid_to") * 100 + F.month("valid_to"), F.lit(OPEN)).cast("int")
-    replace_key_set(spark, path, [*keys, "valid_from"], part,
-                    rows.select(*keys, "valid_from", F.lit(OPEN).alias(PARTITION_COL)), rows)
+    replace_partitions(spark, path, [*keys, "valid_from"], part, rows, [OPEN, month])

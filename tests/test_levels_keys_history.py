@@ -16,7 +16,7 @@ from quarrylake.operators.levels import best_cuts
 from quarrylake.plans import usage
 from quarrylake.plans.forecasting import REGRESSOR, forecast_with_bounds
 from quarrylake.plans.refresh import run_folder
-from quarrylake.sources import lookup_layout
+from quarrylake.sources import lookup_layout, snapshots
 from quarrylake.sources.key_search import agreeing_rows, minimal_keys
 from quarrylake.sources.lookup_layout import files_to_open, write_for_lookups
 from quarrylake.sources.sinks import read_model
@@ -79,6 +79,20 @@ def test_history_of_snapshots(spark):
         (2, None, day(1), day(3), "deleted"), (2, None, day(4), None, None)]
 
 
+def test_snapshot_and_open_rows_are_dealt_out_once(spark, monkeypatch):
+    path, plans, replace = f"{run_folder(spark, 'test-history')}/logs", [], snapshots.replace_partitions
+
+    def noted(session, at, keys, part, rows, touched):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(session, at, keys, part, rows, touched)
+
+    monkeypatch.setattr(snapshots, "replace_partitions", noted)
+    for month in (1, 2):
+        record_snapshot(spark, path, spark.createDataFrame([(1, "x"), (2, str(month))], "id int, value string"),
+                        dt.date(2024, month, 1), ["id"])
+    assert plans[1].count("Exchange ") == 2 and read_model(spark, path).count() == 3
+
+
 @pytest.fixture(scope="module")
 def readings(spark):
     rng = random.Random(8)
