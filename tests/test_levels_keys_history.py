@@ -156,3 +156,13 @@ def test_bounds_hold_most_later_days(spark):
     got = [forecast_with_bounds(frame.where(~late), d, ["mine"]).orderBy("mine", "ds").collect() for d in (days, days.repartition(3))]
     assert got[0] == got[1] and all(r["lower"] <= r["yhat"] <= r["upper"] for r in got[0])
     assert 0.65 <= np.mean([r["lower"] <= r["y"] <= r["upper"] for r in got[0]]) <= 0.95
+
+
+def test_series_are_spread_over_tasks(spark):
+    """Twelve short series are few bytes, which Spark would give to one task."""
+    start = dt.date(2024, 1, 1)
+    rows = [(mine, start + dt.timedelta(d), float(d % 5), float(d % 3)) for mine in range(12) for d in range(30)]
+    frame = forecast.training_frame(spark.createDataFrame(rows, f"mine int, ds date, y double, {REGRESSOR} double"),
+                                    "ds", "y", [REGRESSOR], ["mine"])
+    bounds = forecast_with_bounds(frame, frame.select("mine", "ds", "y", REGRESSOR), ["mine"])
+    assert bounds.select(F.spark_partition_id()).distinct().count() > 4
