@@ -17,7 +17,7 @@ repeating it under the same id, and gives the same list of restated figures.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,13 +30,15 @@ from quarrylake.plans.models import ACTIVE_STATUS, daily_production_metrics, dai
 from quarrylake.plans.refresh import MODEL_LAYOUT, changed_rows, differs, run_folder
 from quarrylake.schemas import NATURAL_KEYS, STAGING_SCHEMAS
 from quarrylake.session import RunContext
-from quarrylake.sources.sinks import PARTITION_COL, in_partitions, partition_expr, partition_values, read_model, \
-    read_stored, replace_key_set, replace_staging, table_exists
+from quarrylake.sources.sinks import PARTITION_COL, finish_write, in_partitions, partition_expr, partition_values, \
+    put_in_place, read_model, read_stored, replace_key_set, replace_staging, table_exists
 from quarrylake.sources.tables import read_table, table_path
 
 SOURCES = ("mines", "production_logs", "equipment_sensors", "weather")
 #: Ids per partition of a table keyed by a number.
 ID_RANGE = 1_000_000
+#: Rows of a partition that one file of current rows holds, more or less.
+ROWS_PER_FILE = 250_000
 #: Tables that are written at the same time.
 WRITERS = 6
 MINE_DAY, MACHINE_DAY, MACHINE_MONTH = ["date", "mine_id"], ["date", "equipment_id"], ["equipment_id", "month"]
@@ -56,6 +58,9 @@ STATE = {
     "sums/machine_days": (MACHINE_DAY, lambda: month_key("date")),
     "sums/machine_months": (MACHINE_MONTH, lambda: partition_expr("month", "month")),
 }
+#: What deals a partition's current rows out to its files, where that isn't the whole key: readings of a
+#: machine's day stay together, so they are summed up before they are shuffled.
+SPREAD = {"equipment_sensors": lambda: [sensor_day(), F.col("equipment_id")]}
 
 
 def layout(table: str) -> tuple[list[str], Column]:
@@ -150,15 +155,7 @@ class Upkeep:
         Rows may come late, correct earlier ones or repeat them. Returns (date, measure,
         old_value, new_value) for the figures of ``daily_production_metrics``.
         """
-        def changes(work: "_Run") -> dict[str, tuple[DataFrame, DataFrame]]:
-            out = {}
-            for name, rows in loads.items():
-                keys, part = layout(f"current/{name}")
-                fresh = work.kept(f"loaded/{name}", latest_per_key(rows, keys))
-                gone = work.stored(f"current/{name}", fresh.select(*keys, part.alias(PARTITION_COL)), fresh)
-                out[name] = gone, latest_per_key(gone.unionByName(fresh), keys)
-            return out
-        return self._run(run_id, changes)
+        return self._run(run_id, loads, lambda work, name: work.merge(name, loads[name], loads[name]))
 
     def withdraw(self, staging: str, version: int, run_id: str | None = None) -> DataFrame:
         """Take the load ``version`` back; list the daily figures that this restates.
@@ -166,22 +163,18 @@ class Upkeep:
         Staging is only read, and only for the records of that load: what was staged of them before
         or after is current again. :func:`withdraw_load` removes the rows from staging too.
         """
-        def changes(work: "_Run") -> dict[str, tuple[DataFrame, DataFrame]]:
-            out = {}
-            for name in SOURCES:
-                keys, part = layout(f"current/{name}")
-                rows, bad = read_table(self.spark, staging, name), F.col("version") == F.lit(version)
-                named = work.kept(f"withdrawn/{name}", rows.where(bad).select(*keys, part.alias(PARTITION_COL)).distinct())
-                gone = work.stored(f"current/{name}", named, rows)
-                out[name] = gone, latest_per_key(rows.where(~bad).join(named.select(*keys), keys, "left_semi"), keys)
-            return out
-        return self._run(run_id, changes)
-
-    def _run(self, run_id: str | None, changes) -> DataFrame:
+        def change(work: "_Run", name: str) -> tuple[DataFrame, DataFrame]:
+            keys, _ = layout(f"current/{name}")
+            rows, bad = read_table(self.spark, staging, name), F.col("version") == F.lit(version)
+            named = work.kept(f"withdrawn/{name}", rows.where(bad).select(*keys).distinct())
+            return work.merge(name, rows.where(~bad).join(named, keys, "left_semi"), named, version)
+        return self._run(run_id, SOURCES, change)
+
+    def _run(self, run_id: str | None, sources: Iterable[str], change) -> DataFrame:
         note = f"{self.warehouse}/runs/{run_id or uuid.uuid4().hex}"
         if not table_exists(self.spark, f"{note}/computed"):
             work = _Run(self)
-            tables = work.compute(changes(work))
+            tables = work.compute(sources, lambda name: change(work, name))
             self.spark.createDataFrame([(work.folder, tables)], "folder string, tables array<string>").coalesce(1) \
                 .write.mode("overwrite").parquet(f"{note}/computed")
         folder, tables = self.spark.read.parquet(f"{note}/computed").first()
@@ -193,6 +186,16 @@ class Upkeep:
 
     def _write(self, name: str, folder: str) -> None:
         keys, part = layout(name)
+        if name.startswith("current/"):
+            path, none = f"{self.warehouse}/{name}", f"{folder}/{name}/none"
+            schema = self.spark.read.parquet(none).schema
+            merged = self.spark.read.schema(schema).parquet(f"{folder}/{name}/rows")
+            if touched := partition_values(merged):
+                finish_write(self.spark, path)
+                left = not merged.where("not gone").isEmpty()
+                put_in_place(self.spark, path, keys, f"{folder}/{name}/rows/gone=false" if left else none, schema,
+                             touched if table_exists(self.spark, path) else None)
+            return
         gone, come = (self.spark.read.parquet(f"{folder}/{name}/{side}") for side in ("gone", "come")) \
             if name in STATE else replaced(self.spark.read.parquet(f"{folder}/{name}/changes"), keys, self.run)
         affected = gone.select(*keys).unionByName(come.select(*keys)).distinct()
@@ -233,6 +236,35 @@ class _Run:
         self.new[name] = self.kept(f"{name}/gone", gone), self.kept(f"{name}/come", come)
         return self.new[name]
 
+    def merge(self, name: str, rows: DataFrame, named: DataFrame, withdrawn: int | None = None
+              ) -> tuple[DataFrame, DataFrame]:
+        """Let staged ``rows`` compete with the stored current ones; return the current rows that go and that come.
+
+        ``named`` has the keys that may change. Rows of the version ``withdrawn`` lose against all
+        others and are never current. One shuffle of the named partitions gives their new content too.
+        """
+        table = f"current/{name}"
+        keys, part = layout(table)
+        sizes = dict(named.groupBy(part.alias(PARTITION_COL)).count().collect())
+        stored = self.parts(table, list(sizes), rows).select(*rows.columns)
+        both = rows.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True))) \
+            .withColumn(PARTITION_COL, part).withColumn("valid", ~F.col("version").eqNullSafe(F.lit(withdrawn))
+                                                        if withdrawn is not None else F.lit(True))
+        files = 1 + max(sizes.values(), default=0) // ROWS_PER_FILE
+        both = both.withColumn("file", F.pmod(F.xxhash64(*SPREAD.get(name, lambda: keys)()), F.lit(files)))
+        # of equal rows the stored one stays
+        ranked = latest_per_key(both.select(*rows.columns, PARTITION_COL, "file", "valid", "stored"), keys,
+                                ("valid", "version", "ingested_at"), [F.col(PARTITION_COL), F.col("file")], mark="current")
+        holds = F.col("current") & F.col("valid")
+        merged = ranked.where(holds | F.col("stored")).select(
+            *rows.columns, (holds & ~F.col("stored")).alias("fresh"), (~holds).alias("gone"), PARTITION_COL)
+        path = f"{self.folder}/{table}/rows"
+        merged.write.partitionBy("gone", PARTITION_COL).parquet(path)
+        found = self.spark.read.schema(merged.schema).parquet(path)
+        self.spark.createDataFrame([], found.select(*rows.columns, PARTITION_COL).schema).write.parquet(f"{self.folder}/{table}/none")
+        self.new[table] = found.where("gone").select(*rows.columns), found.where("fresh").select(*rows.columns)
+        return self.new[table]
+
     def after(self, name: str, parts: list, like: DataFrame) -> DataFrame:
         """The table's rows in the listed partitions once this run is written."""
         old = self.parts(name, parts, like)
@@ -252,10 +284,13 @@ class _Run:
         return changes
 
     # ------------------------------------------------------------------ models
-    def compute(self, changes: Mapping[str, tuple[DataFrame, DataFrame]]) -> list[str]:
-        """Compute all tables that the changed current rows touch; return their names in the order of writing."""
+    def compute(self, sources: Iterable[str], change) -> list[str]:
+        """Compute all tables that the changed current rows touch; return their names in the order of writing.
+
+        ``change`` gives the current rows of a source that go and those that come.
+        """
         with ThreadPoolExecutor(WRITERS) as pool:
-            changed = dict(zip(changes, pool.map(lambda name: self.replace(f"current/{name}", *changes[name]), changes)))
+            changed = dict(zip(sources, pool.map(change, sources)))
             days = []
             if "production_logs" in changed or "mines" in changed:
                 none = self._none("production_logs")
@@ -273,8 +308,10 @@ class _Run:
         keys, part = layout(name)
         grown = self.kept(f"{name}/gone", differences(gone, come, keys, sums))
         days = grown.select(*keys).distinct().withColumn(PARTITION_COL, part)
-        both = self.stored(name, days, grown).unionByName(grown)
-        rows = added_up(both, keys, list(sums)).where(F.col(next(iter(sums))) != 0)
+        rows = grown
+        if table_exists(self.spark, f"{self.warehouse}/{name}"):
+            rows = added_up(self.stored(name, days, grown).unionByName(grown), keys, list(sums))
+        rows = rows.where(F.col(next(iter(sums))) != 0)
         self.new[name] = grown, self.kept(f"{name}/come", rows)
         return days
 

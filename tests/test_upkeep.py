@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from quarrylake.plans import upkeep
 from quarrylake.plans.models import ModelSet
 from quarrylake.plans.upkeep import SOURCES, Upkeep
 from quarrylake.schemas import EQUIPMENT_SENSORS, MINES, PRODUCTION_LOGS, WEATHER
@@ -93,3 +94,12 @@ def test_a_stopped_run_is_completed_with_the_same_list(spark, monkeypatch):
     for _ in range(2):
         assert sorted(map(tuple, stopped.apply(loads, "x").collect()), key=str) == want and want
     check(spark, stopped, frames(spark, rows), "after a stop")
+
+
+def test_a_load_is_resolved_once(spark, monkeypatch):
+    calls, resolve = [], upkeep.latest_per_key
+    monkeypatch.setattr(upkeep, "latest_per_key", lambda *args, **more: calls.append(args) or resolve(*args, **more))
+    load = {"weather": frames(spark, made_up_rows(2))["weather"]}
+    job = Upkeep(spark, folder(spark), RUN)
+    job.apply(load)
+    assert len(calls) == 1 and job.read("current/weather").count() == load["weather"].select("time").distinct().count()
