@@ -30,8 +30,8 @@ from quarrylake.plans.models import ACTIVE_STATUS, daily_production_metrics, dai
 from quarrylake.plans.refresh import MODEL_LAYOUT, changed_rows, differs, run_folder
 from quarrylake.schemas import NATURAL_KEYS, STAGING_SCHEMAS
 from quarrylake.session import RunContext
-from quarrylake.sources.sinks import PARTITION_COL, finish_write, in_partitions, partition_expr, partition_values, \
-    put_in_place, read_model, read_stored, replace_key_set, replace_staging, table_exists
+from quarrylake.sources.sinks import COMPRESSION, PARTITION_COL, finish_write, in_partitions, partition_expr, \
+    partition_values, put_in_place, read_model, read_stored, replace_key_set, replace_staging, table_exists
 from quarrylake.sources.tables import read_table, table_path
 
 SOURCES = ("mines", "production_logs", "equipment_sensors", "weather")
@@ -216,7 +216,7 @@ class _Run:
         self.folder, self.new = run_folder(self.spark, "upkeep"), {}
 
     def kept(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{self.folder}/{name}")
+        df.write.parquet(f"{self.folder}/{name}", compression=COMPRESSION)
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
     def parts(self, name: str, parts: list, like: DataFrame) -> DataFrame:
@@ -259,7 +259,7 @@ class _Run:
         merged = ranked.where(holds | F.col("stored")).select(
             *rows.columns, (holds & ~F.col("stored")).alias("fresh"), (~holds).alias("gone"), PARTITION_COL)
         path = f"{self.folder}/{table}/rows"
-        merged.write.partitionBy("gone", PARTITION_COL).parquet(path)
+        merged.write.partitionBy("gone", PARTITION_COL).parquet(path, compression=COMPRESSION)
         found = self.spark.read.schema(merged.schema).parquet(path)
         self.spark.createDataFrame([], found.select(*rows.columns, PARTITION_COL).schema).write.parquet(f"{self.folder}/{table}/none")
         self.new[table] = found.where("gone").select(*rows.columns), found.where("fresh").select(*rows.columns)

@@ -103,3 +103,17 @@ def test_a_load_is_resolved_once(spark, monkeypatch):
     job = Upkeep(spark, folder(spark), RUN)
     job.apply(load)
     assert len(calls) == 1 and job.read("current/weather").count() == load["weather"].select("time").distinct().count()
+
+
+def test_current_rows_are_not_dealt_out_again_to_be_stored(spark, monkeypatch):
+    written, replace = [], upkeep.replace_key_set
+    monkeypatch.setattr(upkeep, "replace_key_set", lambda session, path, *rest: written.append(path) or replace(session, path, *rest))
+    rows, staging = made_up_rows(4), folder(spark)
+    staged = frames(spark, rows)
+    for name, df in staged.items():
+        df.write.parquet(table_path(staging, name))
+    job, last = Upkeep(spark, folder(spark), RUN), max(r[-1] for r in rows["mines"])
+    job.apply(staged)
+    job.withdraw(staging, last)
+    assert written and not [path for path in written if "/current/" in path]
+    assert job.read("current/production_logs").where(F.col("version") == last).isEmpty()
